@@ -143,3 +143,45 @@ def duplicate_transaction_report(parsed_messages_with_value: DataFrame) -> DataF
         )
         .where(F.col("copies") > 1)
     )
+
+
+# DuckDB statements stating the broker reports over view ``txn_messages``.
+PARTITION_MESSAGE_COUNTS_SQL = """
+SELECT "partition",
+       COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE key IS NULL) AS null_keys,
+       COUNT(DISTINCT key) AS distinct_keys,
+       CAST(SUM(COALESCE(octet_length(value), 0)) AS BIGINT) AS bytes,
+       MIN("offset") AS min_offset,
+       MAX("offset") AS max_offset,
+       COUNT(*) / SUM(COUNT(*)) OVER () AS share
+FROM txn_messages GROUP BY "partition"
+"""
+
+INGESTION_THROUGHPUT_PER_MINUTE_SQL = """
+SELECT make_timestamp(CAST(floor(epoch_us("timestamp") / 60000000) AS BIGINT) * 60000000) AS minute_start,
+       COUNT(*) AS messages,
+       CAST(SUM(COALESCE(octet_length(value), 0)) AS BIGINT) AS bytes,
+       COUNT(DISTINCT key) AS distinct_keys
+FROM txn_messages GROUP BY 1
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (
+  SELECT DISTINCT "partition", "offset" FROM txn_messages),
+p AS (
+  SELECT "partition", LAG("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS after_offset,
+         "offset" AS next_offset FROM o)
+SELECT "partition", after_offset, next_offset, next_offset - after_offset - 1 AS missing
+FROM p WHERE next_offset - after_offset > 1
+"""
+
+HOT_KEY_SHARE_SQL = """
+WITH k AS (
+  SELECT key, COUNT(*) AS messages, COUNT(DISTINCT "partition") AS partitions
+  FROM txn_messages WHERE key IS NOT NULL GROUP BY key),
+t AS (SELECT COUNT(*) AS n FROM txn_messages)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY messages DESC, key ASC) AS INTEGER) AS rank,
+       CAST(key AS VARCHAR) AS key_text, messages, messages / t.n AS share, partitions
+FROM k, t ORDER BY rank LIMIT 10
+"""

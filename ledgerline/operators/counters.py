@@ -98,3 +98,48 @@ def scrape_gap_report(samples: DataFrame, limit_seconds: float = 22.5) -> DataFr
         F.col("ts").alias("gap_end"),
         gap.alias("seconds"),
     )
+
+
+# DuckDB statements stating the counter reports over view ``counter_samples``.
+_USABLE_SAMPLES_SQL = """
+WITH s AS (
+  SELECT DISTINCT metric, instance, topic, "partition", ts, value FROM counter_samples
+  WHERE value IS NOT NULL AND NOT isnan(value)),
+p AS (
+  SELECT *, LAG(value) OVER w AS prev_value, LAG(ts) OVER w AS prev_ts
+  FROM s WINDOW w AS (PARTITION BY metric, instance, topic, "partition" ORDER BY ts))
+"""
+
+COUNTER_RESET_REPORT_SQL = _USABLE_SAMPLES_SQL + """
+SELECT metric, instance, topic, "partition", make_timestamp(epoch_us(ts)) AS ts,
+       prev_value AS value_before, value AS value_after
+FROM p WHERE value < prev_value
+"""
+
+SCRAPE_GAP_REPORT_SQL = _USABLE_SAMPLES_SQL + """
+SELECT metric, instance, topic, "partition",
+       make_timestamp(epoch_us(prev_ts)) AS gap_start, make_timestamp(epoch_us(ts)) AS gap_end,
+       (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 AS seconds
+FROM p WHERE (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 > 22.5
+"""
+
+BROKER_THROUGHPUT_PER_SERIES_SQL = _USABLE_SAMPLES_SQL + """,
+w AS (
+  SELECT p.*, (CAST(floor(epoch_us(ts) / 15000000) AS BIGINT) - k) * 15000000 AS w_us
+  FROM p, range(0, 4) AS r(k)),
+pairs AS (
+  SELECT w.*, LAG(value) OVER (PARTITION BY w_us, metric, instance, topic, "partition" ORDER BY ts) AS wprev
+  FROM w)
+SELECT make_timestamp(w_us) AS window_start, metric, instance, topic, "partition",
+       SUM(CASE WHEN wprev IS NULL THEN 0 WHEN value < wprev THEN value ELSE value - wprev END)
+         / ((MAX(epoch_us(ts)) - MIN(epoch_us(ts))) / 1e6) AS rate
+FROM pairs
+GROUP BY w_us, metric, instance, topic, "partition"
+HAVING MAX(epoch_us(ts)) > MIN(epoch_us(ts))
+"""
+
+BROKER_WRITE_THROUGHPUT_SQL = (
+    "WITH per_series AS (" + BROKER_THROUGHPUT_PER_SERIES_SQL + ")\n"
+    "SELECT window_start, SUM(rate) AS rate FROM per_series\n"
+    "WHERE metric = 'broker_log_written_bytes_total' GROUP BY window_start"
+)

@@ -260,3 +260,131 @@ def exact_percentiles(
 def exact_amount_percentiles(silver: DataFrame) -> DataFrame:
     """Exact nearest-rank median, p95 and p99 of finite amounts per currency."""
     return exact_percentiles(finite_amounts(silver), "currency", "amount")
+
+
+# DuckDB statements stating what the reports above return, over the clean
+# table registered as view ``cleansed_transactions``; tests compare the
+# DataFrame results with them.
+EVENT_TIME_SQL = (
+    "CASE WHEN regexp_full_match(\"timestamp\", "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})') "
+    "THEN make_timestamp(epoch_us(try_cast(\"timestamp\" AS TIMESTAMPTZ))) END"
+)
+
+USER_RISK_METRICS_SQL = """
+SELECT user_id,
+       COUNT(transaction_id) AS total_transactions,
+       COUNT(DISTINCT merchant_id) AS unique_merchants_visited,
+       ROUND(SUM(amount), 2) AS total_volume_spent,
+       currency
+FROM cleansed_transactions
+GROUP BY user_id, currency
+"""
+
+CURRENCY_VOLUME_SUMMARY_SQL = """
+SELECT currency,
+       COUNT(transaction_id) AS transactions,
+       COUNT(DISTINCT user_id) AS users,
+       COUNT(DISTINCT merchant_id) AS merchants,
+       ROUND(SUM(amount), 2) AS total_volume,
+       AVG(amount) AS mean_amount
+FROM cleansed_transactions
+GROUP BY currency
+"""
+
+MERCHANT_RISK_METRICS_SQL = """
+SELECT merchant_id,
+       COUNT(transaction_id) AS transactions,
+       COUNT(DISTINCT user_id) AS users,
+       COUNT(DISTINCT currency) AS currencies,
+       ROUND(SUM(amount), 2) AS volume
+FROM cleansed_transactions
+GROUP BY merchant_id
+"""
+
+GOLD_TOP_SPENDERS_SQL = """
+WITH gold AS (""" + USER_RISK_METRICS_SQL + """)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY isnan(total_volume_spent) DESC, total_volume_spent DESC,
+                                user_id ASC NULLS LAST, currency ASC) AS INTEGER) AS rank,
+       user_id, total_transactions, unique_merchants_visited, total_volume_spent, currency
+FROM gold
+ORDER BY rank
+LIMIT 5
+"""
+
+TOP_SPENDERS_PER_CURRENCY_SQL = """
+WITH gold AS (""" + USER_RISK_METRICS_SQL + """),
+ranked AS (
+  SELECT currency,
+         CAST(ROW_NUMBER() OVER (PARTITION BY currency ORDER BY isnan(total_volume_spent) DESC,
+              total_volume_spent DESC, user_id ASC NULLS LAST) AS INTEGER) AS rank,
+         user_id, total_transactions, unique_merchants_visited, total_volume_spent
+  FROM gold WHERE currency IN ('USD', 'EUR', 'GBP', 'NPR', 'JPY'))
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
+GOLD_CURRENCY_ROLLUP_SQL = """
+SELECT CASE GROUPING(currency, user_id) WHEN 0 THEN 'user_currency' WHEN 1 THEN 'currency' ELSE 'total' END AS level,
+       user_id, currency,
+       COUNT(transaction_id) AS transactions,
+       COUNT(DISTINCT merchant_id) AS merchants,
+       CASE WHEN GROUPING(currency, user_id) = 3 THEN NULL ELSE ROUND(SUM(amount), 2) END AS volume
+FROM cleansed_transactions
+GROUP BY ROLLUP (currency, user_id)
+"""
+
+HOURLY_VOLUME_BY_CURRENCY_SQL = """
+WITH t AS (SELECT *, """ + EVENT_TIME_SQL + """ AS event_time FROM cleansed_transactions)
+SELECT make_timestamp(CAST(floor(epoch_us(event_time) / 3600000000) AS BIGINT) * 3600000000) AS hour_start,
+       currency,
+       COUNT(transaction_id) AS transactions,
+       ROUND(SUM(amount), 2) AS volume
+FROM t WHERE event_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+USER_DAILY_SPEND_SQL = """
+WITH t AS (SELECT *, """ + EVENT_TIME_SQL + """ AS event_time FROM cleansed_transactions)
+SELECT user_id, currency, CAST(event_time AS DATE) AS event_date,
+       COUNT(transaction_id) AS transactions,
+       COUNT(DISTINCT merchant_id) AS merchants,
+       ROUND(SUM(amount), 2) AS volume
+FROM t WHERE event_time IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+USER_FIRST_LAST_SEEN_SQL = """
+WITH t AS (SELECT *, """ + EVENT_TIME_SQL + """ AS event_time FROM cleansed_transactions)
+SELECT user_id,
+       MIN(event_time) AS first_event_time,
+       MAX(event_time) AS last_event_time,
+       COUNT(*) AS transactions,
+       COUNT(DISTINCT CAST(event_time AS DATE)) AS active_days,
+       COUNT(DISTINCT ip_address) AS distinct_ips
+FROM t GROUP BY user_id
+"""
+
+USER_CURRENCY_MIX_SQL = """
+WITH pairs AS (
+  SELECT user_id, currency, COUNT(transaction_id) AS n
+  FROM cleansed_transactions GROUP BY user_id, currency)
+SELECT user_id,
+       list_sort(list(currency)) AS currencies,
+       CAST(COUNT(currency) AS INTEGER) AS currency_count,
+       CAST(SUM(n) AS BIGINT) AS transactions,
+       arg_min(currency, (-n, currency)) AS top_currency
+FROM pairs GROUP BY user_id
+"""
+
+EXACT_AMOUNT_PERCENTILES_SQL = """
+WITH f AS (
+  SELECT currency, amount,
+         ROW_NUMBER() OVER (PARTITION BY currency ORDER BY amount) AS pos,
+         COUNT(*) OVER (PARTITION BY currency) AS n
+  FROM cleansed_transactions WHERE NOT isnan(amount) AND NOT isinf(amount))
+SELECT currency, n AS finite_rows,
+       MAX(CASE WHEN pos = CAST(ceil(0.5 * n) AS BIGINT) THEN amount END) AS p50,
+       MAX(CASE WHEN pos = CAST(ceil(0.95 * n) AS BIGINT) THEN amount END) AS p95,
+       MAX(CASE WHEN pos = CAST(ceil(0.99 * n) AS BIGINT) THEN amount END) AS p99
+FROM f GROUP BY currency, n
+"""

@@ -195,3 +195,29 @@ def run_gate_on_table(spark: SparkSession, table: str, rules: Sequence[Rule] | N
     from ledgerline.sources import table_scan
 
     return quality_gate(table_scan(spark, table), rules)
+
+
+# DuckDB statements stating the gate's results over view ``cleansed_transactions``.
+QUALITY_GATE_REPORT_SQL = """
+WITH c AS (
+  SELECT COUNT(*) AS total_rows,
+         COUNT(*) FILTER (WHERE amount <= 0 AND NOT isnan(amount)) AS a,
+         COUNT(*) FILTER (WHERE currency NOT IN ('USD', 'EUR', 'GBP', 'NPR', 'JPY')) AS c,
+         COUNT(*) FILTER (WHERE transaction_id IS NULL) AS i
+  FROM cleansed_transactions)
+SELECT rule, violations, total_rows, violations = 0 AS passed FROM (
+  SELECT 'amount_positive' AS rule, a AS violations, total_rows FROM c
+  UNION ALL SELECT 'currency_allowed', c, total_rows FROM c
+  UNION ALL SELECT 'transaction_id_not_null', i, total_rows FROM c)
+"""
+
+GATE_BLOCKING_ROWS_SQL = """
+SELECT transaction_id, user_id, amount, currency, merchant_id, "timestamp", ip_address,
+       list_filter([CASE WHEN amount <= 0 AND NOT isnan(amount) THEN 'amount_positive' END,
+                    CASE WHEN currency NOT IN ('USD', 'EUR', 'GBP', 'NPR', 'JPY') THEN 'currency_allowed' END,
+                    CASE WHEN transaction_id IS NULL THEN 'transaction_id_not_null' END], lambda x: x IS NOT NULL) AS rules
+FROM cleansed_transactions
+WHERE (amount <= 0 AND NOT isnan(amount))
+   OR currency NOT IN ('USD', 'EUR', 'GBP', 'NPR', 'JPY')
+   OR transaction_id IS NULL
+"""
