@@ -185,3 +185,51 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY messages DESC, key ASC) AS INTEGER) AS r
        CAST(key AS VARCHAR) AS key_text, messages, messages / t.n AS share, partitions
 FROM k, t ORDER BY rank LIMIT 10
 """
+
+
+def consumer_lag_by_partition(messages: DataFrame, landed: DataFrame) -> DataFrame:
+    """How far the landed raw layer trails each topic partition, hour by hour.
+
+    A message counts as landed when its value text occurs among the landed
+    payloads; both sides are reduced to a 256-bit hash of the text before
+    the join, so the shuffle moves hashes instead of payloads, and the
+    landed side is deduplicated first (re-sent copies share one hash). For
+    every partition and UTC hour of broker time the report gives the
+    newest offset the broker had written by the end of that hour, the
+    newest of those that has been landed, the offsets between them, and
+    how many messages written so far are not landed. The running figures
+    come from a window over one row per (partition, hour), which stays
+    small however many messages an hour holds.
+    """
+    from ledgerline.functions import utc_hour_start
+
+    landed_hashes = (
+        landed.where(F.col("json_payload").isNotNull())
+        .select(F.sha2(F.col("json_payload"), 256).alias("_h"))
+        .distinct()
+        .withColumn("_landed", F.lit(True))
+    )
+    marked = messages.select(
+        "partition",
+        "offset",
+        utc_hour_start("timestamp").alias("hour_start"),
+        F.sha2(F.col("value").cast("string"), 256).alias("_h"),
+    ).join(landed_hashes, "_h", "left")
+    is_landed = F.coalesce(F.col("_landed"), F.lit(False))
+    hourly = marked.groupBy("partition", "hour_start").agg(
+        F.max("offset").alias("_newest"),
+        F.max(F.when(is_landed, F.col("offset"))).alias("_landed_max"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(is_landed).alias("_n_landed"),
+    )
+    running = Window.partitionBy("partition").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    newest = F.max("_newest").over(running)
+    landed_offset = F.max("_landed_max").over(running)
+    return hourly.select(
+        "partition",
+        "hour_start",
+        newest.alias("newest_offset"),
+        landed_offset.alias("landed_offset"),
+        (newest - F.coalesce(landed_offset, F.lit(-1))).alias("offsets_behind"),
+        (F.sum("_n").over(running) - F.sum("_n_landed").over(running)).alias("messages_behind"),
+    )

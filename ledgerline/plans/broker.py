@@ -64,3 +64,8 @@ def counter_reset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scrape_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counters.scrape_gap_report(inputs.counters(spark, tables_dir), 22.5)
+
+
+def consumer_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition and broker hour: how far the landed raw table trails the topic."""
+    return broker.consumer_lag_by_partition(inputs.messages(spark, tables_dir), inputs.bronze(spark, tables_dir))
