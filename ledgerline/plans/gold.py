@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import approx, metrics
 from ledgerline.operators.cleanse import silver_cleanse
+from ledgerline.operators.joins import checked_broadcast
 from ledgerline.plans import inputs
 from ledgerline.plans.silver import merge_clean
 from ledgerline.schemas import GOLD_COLUMNS
@@ -95,7 +96,9 @@ def touched_groups(current: DataFrame, batch_clean: DataFrame) -> DataFrame:
 def refresh_gold(current_report: DataFrame, current: DataFrame, batch_clean: DataFrame) -> DataFrame:
     """The report after merging ``batch_clean``, recomputing only touched groups."""
     merged = merge_clean(current, batch_clean)
-    touched = touched_groups(current, batch_clean).withColumnRenamed("user_id", "_u").withColumnRenamed("currency", "_c")
+    touched = checked_broadcast(
+        touched_groups(current, batch_clean).withColumnRenamed("user_id", "_u").withColumnRenamed("currency", "_c")
+    )
     on_merged = merged["user_id"].eqNullSafe(touched["_u"]) & merged["currency"].eqNullSafe(touched["_c"])
     recomputed = metrics.user_risk_metrics(merged.join(touched, on_merged, "left_semi"))
     on_report = current_report["user_id"].eqNullSafe(touched["_u"]) & current_report["currency"].eqNullSafe(touched["_c"])
