@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import checkpoint_root
+
 # Largest side, in rows, that is ever shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -16,6 +18,7 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     count and the later join read the same rows without recomputing them.
     Above ``max_rows`` the side is returned unmarked and Spark shuffles it.
     """
+    checkpoint_root(df.sparkSession)
     ready = df.checkpoint(eager=True)
     if ready.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(ready)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import EVENT_TIME_REGEX, event_time, is_blank
+from ledgerline.functions import event_time, is_blank
 from ledgerline.operators.cleanse import passes_silver_filters
 from ledgerline.operators.joins import scalar
 from ledgerline.schemas import PAYLOAD_FIELDS, TRANSACTION_FIELDS
@@ -137,15 +137,3 @@ def conflicting_duplicates(parsed: DataFrame) -> DataFrame:
     return per_id.where(F.col("variants") > 1).select(
         "transaction_id", "copies", "variants", fields.alias("fields"), "outcome_depends_on_copy"
     )
-
-
-__all__ = [
-    "EVENT_TIME_REGEX",
-    "conflicting_duplicates",
-    "currency_code_profile",
-    "event_time_parse_audit",
-    "normalize_code",
-    "payload_unknown_keys",
-    "silver_column_profile",
-    "strict_json_object",
-]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import event_time, is_blank, is_finite
 from ledgerline.schemas import ACCEPTED_CURRENCIES, GATE_REPORT_SCHEMA, TRANSACTION_FIELDS
+from ledgerline.sources.tables import table_scan
 
 
 @dataclass(frozen=True)
@@ -192,8 +193,6 @@ def contract_violations(parsed: DataFrame, keep: Sequence[str] = ("partition", "
 
 def run_gate_on_table(spark: SparkSession, table: str, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Gate report over a catalog table; a missing table raises ``TableMissing``."""
-    from ledgerline.sources import table_scan
-
     return quality_gate(table_scan(spark, table), rules)
 
 

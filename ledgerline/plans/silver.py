@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import all_fields_null, event_time, utc_date
 from ledgerline.operators import cleanse
-from ledgerline.operators.cleanse import passes_silver_filters
 from ledgerline.plans import inputs
 from ledgerline.schemas import PAYLOAD_FIELDS, TRANSACTION_FIELDS
 from ledgerline.session import run_folder, run_table_name
@@ -216,24 +215,3 @@ def silver_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What rebuilding the clean table from broker messages would change."""
     new = cleanse.silver_from_messages(inputs.parsed_messages(spark, tables_dir))
     return snapshot_diff(inputs.clean(spark, tables_dir), new)
-
-
-__all__ = [
-    "SilverBuild",
-    "build_silver_table",
-    "dedup_lowest_offset",
-    "malformed_payload_quarantine",
-    "merge_clean",
-    "merge_into_table",
-    "parse_bronze_payloads",
-    "parse_transaction_messages",
-    "passes_silver_filters",
-    "quarantine_rejects",
-    "silver_by_event_date",
-    "silver_cleanse_replace",
-    "silver_incremental_merge",
-    "silver_rejects_quarantine",
-    "silver_row_count_audit",
-    "silver_snapshot_diff",
-    "snapshot_diff",
-]

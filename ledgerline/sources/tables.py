@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from ledgerline.session import checkpoint_root
+
 
 class TableMissing(RuntimeError):
     """Raised when a table that a job reads does not exist."""
@@ -50,6 +52,7 @@ def publish_report(df: DataFrame, path: str) -> DataFrame:
     checkpoint also cuts the lineage, so a report may be refreshed from its
     own previous contents.
     """
+    checkpoint_root(df.sparkSession)
     ready = df.checkpoint(eager=True)
     parquet_overwrite(ready, path)
     return ready.sparkSession.read.parquet(path)
