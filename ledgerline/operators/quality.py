@@ -171,6 +171,39 @@ def gate_blocking_rows(df: DataFrame, rules: Sequence[Rule] | None = None) -> Da
     return df.select(*TRANSACTION_FIELDS, broken.alias("rules")).where(F.size("rules") > 0)
 
 
+def validate_contract(
+    df: DataFrame,
+    required: Sequence[str] = TRANSACTION_FIELDS,
+    rules: Sequence[Rule] = (),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``violations``: each missing required field, then each broken rule.
+
+    A field is listed when it is NULL; a rule is listed under its own name
+    when it is broken, after the fields and before any later field, so a
+    rule named like a field reports that field at most once. ``valid`` is
+    true exactly when nothing is listed. The check is one projection, so
+    valid and invalid rows can be split without a second pass.
+    """
+    by_name = {r.name: r for r in rules}
+    items = []
+    for name in required:
+        missing = F.col(name).isNull()
+        if name in by_name:
+            missing = missing | F.coalesce(by_name[name].violates, F.lit(False))
+        items.append(F.when(missing, F.lit(name)))
+    items += [F.when(F.coalesce(r.violates, F.lit(False)), F.lit(r.name)) for r in rules if r.name not in required]
+    violations = F.array_compact(F.array(*items))
+    cols = list(keep) if keep else df.columns
+    return df.select(*cols, violations.alias("violations")).withColumn("valid", F.size("violations") == 0)
+
+
+def amount_not_positive_rule(column: str = "amount") -> Rule:
+    """The producer's amount rule: NULL, NaN, zero and negative amounts break it."""
+    c = F.col(column)
+    return Rule(column, c.isNull() | F.isnan(c) | (c <= 0))
+
+
 def contract_violations(parsed: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Check each parsed row against the producer's contract.
 
@@ -178,17 +211,16 @@ def contract_violations(parsed: DataFrame, keep: Sequence[str] = ("partition", "
     once, when it is not greater than zero, NaN included. ``valid`` is true
     exactly when nothing is listed.
     """
-    items = []
-    for name in TRANSACTION_FIELDS:
-        if name == "amount":
-            bad = F.col("amount").isNull() | F.isnan("amount") | (F.col("amount") <= 0)
-        else:
-            bad = F.col(name).isNull()
-        items.append(F.when(bad, F.lit(name)))
-    violations = F.array_compact(F.array(*items))
-    return parsed.select(*keep, violations.alias("violations")).withColumn(
-        "valid", F.size("violations") == 0
-    )
+    return validate_contract(parsed, TRANSACTION_FIELDS, [amount_not_positive_rule()], keep)
+
+
+def row_count_audit(stages: dict[str, DataFrame]) -> DataFrame:
+    """Rows per named stage, as ``stage, row_count``, computed in one job."""
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count") for name, df in stages.items()]
+    out = counts[0]
+    for more in counts[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def run_gate_on_table(spark: SparkSession, table: str, rules: Sequence[Rule] | None = None) -> DataFrame:

@@ -31,3 +31,21 @@ def bronze_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the whole message table as a stream and return the landed folder."""
     paths = StreamPaths.under(run_folder(spark, "bronze_stream"))
     return land_topic(table_stream(spark, tables_dir), paths)
+
+
+def resume_landing(source: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
+    """Restart the landing stream on an existing checkpoint and output folder.
+
+    The checkpoint records the last committed batch, so the restarted
+    stream continues after it and the sink's commit log hides any files a
+    stopped batch left behind. A missing checkpoint is an error here: a
+    fresh checkpoint on a folder that already holds data would land its
+    messages again.
+    """
+    spark = source.sparkSession
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{paths.checkpoint}/offsets")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        raise FileNotFoundError(f"no stream checkpoint at {paths.checkpoint}")
+    return bronze_ingest(source, paths, trigger)

@@ -106,3 +106,17 @@ def test_gate_reads_table_once(spark, sf001):
     df = spark.read.parquet(os.path.join(sf001, "cleansed_transactions.parquet"))
     plan = quality.gate_report(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
+
+
+def test_validate_contract_with_custom_rules(spark):
+    df = _rows(spark, [("a", "u", 5.0, "usd", "m", "t", "ip"), (None, "u", -1.0, "USD", "m", "t", "ip")])
+    lower = quality.Rule("currency_upper", F.col("currency") != F.upper(F.col("currency")))
+    out = quality.validate_contract(df, ("transaction_id", "amount"), [quality.amount_not_positive_rule(), lower])
+    got = [r["violations"] for r in out.orderBy(F.col("transaction_id").asc_nulls_last()).collect()]
+    assert got == [["currency_upper"], ["transaction_id", "amount"]]
+
+
+def test_row_count_audit(spark):
+    base = spark.range(10)
+    out = {r["stage"]: r["row_count"] for r in quality.row_count_audit({"all": base, "even": base.where("id % 2 = 0")}).collect()}
+    assert out == {"all": 10, "even": 5}

@@ -146,3 +146,17 @@ def test_watermarked_windows_close_and_drop_late(spark):
     rows = {(str(r["window_start"]), r["transactions"], r["spend"]) for r in parquet_scan(spark, paths.output).collect()}
     assert ("2025-06-02 00:00:00", 2, 3.0) in rows
     assert not any(start == "2025-06-02 00:00:00" and spend != 3.0 for start, _, spend in rows)
+
+
+def test_resume_requires_existing_checkpoint(spark):
+    import pytest
+
+    root = run_folder(spark, "test_resume")
+    topic, paths = f"{root}/topic", StreamPaths.under(f"{root}/bronze")
+    _write_segment(spark, topic, 0, [_msg(0, 0, 1, "a", 1.0)])
+    with pytest.raises(FileNotFoundError):
+        bronze.resume_landing(_stream(spark, topic), paths, AVAILABLE_NOW)
+    bronze.land_topic(_stream(spark, topic), paths)
+    _write_segment(spark, topic, 1, [_msg(0, 1, 2, "b", 1.0)])
+    run_to_end(bronze.resume_landing(_stream(spark, topic), paths, AVAILABLE_NOW))
+    assert parquet_scan(spark, paths.output).count() == 2
