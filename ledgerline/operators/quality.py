@@ -9,6 +9,7 @@ exception that a scheduler sees as a failed task.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from ledgerline.functions import event_time, is_blank, is_finite
 from ledgerline.schemas import ACCEPTED_CURRENCIES, GATE_REPORT_SCHEMA, TRANSACTION_FIELDS
 from ledgerline.sources.tables import table_scan
 
+log = logging.getLogger("ledgerline.quality")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -138,6 +141,10 @@ def quality_gate(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFram
     the same numbers.
     """
     rows = [r.asDict() for r in gate_report(df, rules).collect()]
+    for r in rows:
+        log.info("rule %s: %d violations of %d rows", r["rule"], r["violations"], r["total_rows"])
+    if not all(r["passed"] for r in rows):
+        log.error("quality gate failed: %s", ", ".join(r["rule"] for r in rows if not r["passed"]))
     return df.sparkSession.createDataFrame(rows, GATE_REPORT_SCHEMA)
 
 

@@ -42,10 +42,14 @@ def main(argv: list[str] | None = None) -> int:
 
     parser = argparse.ArgumentParser(description="Check a clean table against the quality gate")
     parser.add_argument("table")
+    parser.add_argument("--extended", action="store_true", help="also apply the further rules")
+    parser.add_argument("--codes", help="currency code list (Parquet) whose accepted codes the gate allows")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
+    allowed = quality.accepted_codes(spark.read.parquet(args.codes)) if args.codes else ACCEPTED_CURRENCIES
+    rules = quality.extended_rules(allowed) if args.extended else quality.default_rules(allowed)
     try:
-        report = quality.run_gate_on_table(spark, args.table)
+        report = quality.run_gate_on_table(spark, args.table, rules)
     except TableMissing as exc:
         print(f"table missing: {exc}", file=sys.stderr)
         return 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +15,8 @@ from ledgerline.schemas import PAYLOAD_FIELDS, TRANSACTION_FIELDS
 from ledgerline.session import run_folder, run_table_name
 from ledgerline.sources import parquet_overwrite, table_replace, table_scan
 
+log = logging.getLogger("ledgerline.silver")
+
 
 @dataclass
 class SilverBuild:
@@ -46,7 +49,7 @@ def build_silver_table(spark: SparkSession, bronze: DataFrame, table: str, root:
         kept_obs, F.count(F.lit(1)).alias("retained")
     )
     snapshot = table_replace(kept, table, root)
-    return SilverBuild(
+    build = SilverBuild(
         table=table,
         snapshot=snapshot,
         loaded=int(loaded_obs.get["loaded"]),
@@ -54,6 +57,11 @@ def build_silver_table(spark: SparkSession, bronze: DataFrame, table: str, root:
         distinct_ids=int(dedup_obs.get["distinct_ids"]),
         retained=int(kept_obs.get["retained"]),
     )
+    log.info(
+        "clean table %s replaced: loaded=%d parsed=%d distinct_ids=%d retained=%d snapshot=%s",
+        table, build.loaded, build.parsed, build.distinct_ids, build.retained, snapshot,
+    )
+    return build
 
 
 def silver_cleanse_replace(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -192,3 +192,17 @@ def test_gated_run_stops_when_build_fails(spark):
 
 def test_silver_table_has_seven_columns(spark, sf001):
     assert silver.silver_cleanse_replace(spark, sf001).columns == list(TRANSACTION_FIELDS)
+
+
+def test_gated_command_exit_status(spark):
+    def p(tid, currency):
+        return json.dumps({"transaction_id": tid, "user_id": "u", "amount": 5.0, "currency": currency, "merchant_id": "m"})
+
+    root = run_folder(spark, "test_gated_cli")
+    spark.createDataFrame([(p("a", "USD"),)], "json_payload string").write.parquet(f"{root}/bronze_ok")
+    spark.createDataFrame([(p("a", "XXX"),)], "json_payload string").write.parquet(f"{root}/bronze_bad")
+    table = run_table_name("silver")
+    args = ["--silver-table", table, "--silver-root", f"{root}/silver", "--gold", f"{root}/gold"]
+    assert gated.main(["--bronze", f"{root}/bronze_ok", *args]) == 0
+    assert gated.main(["--bronze", f"{root}/bronze_bad", *args]) == 1
+    assert spark.read.parquet(f"{root}/gold").collect()[0]["currency"] == "USD"

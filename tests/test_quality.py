@@ -120,3 +120,17 @@ def test_row_count_audit(spark):
     base = spark.range(10)
     out = {r["stage"]: r["row_count"] for r in quality.row_count_audit({"all": base, "even": base.where("id % 2 = 0")}).collect()}
     assert out == {"all": 10, "even": 5}
+
+
+def test_gate_command_exit_status(spark):
+    from ledgerline.plans.quality import main
+    from ledgerline.session import run_folder, run_table_name
+    from ledgerline.sources import table_replace
+
+    good, bad = run_table_name("good"), run_table_name("bad")
+    table_replace(_rows(spark, [("a", "u", 1.0, "USD")]), good, run_folder(spark, "cli"))
+    table_replace(_rows(spark, [("a", "u", 1.0, "usd")]), bad, run_folder(spark, "cli"))
+    assert main([good]) == 0
+    assert main([bad]) == 1
+    assert main(["missing_table_for_cli"]) == 1
+    assert main([good, "--extended"]) == 1
