@@ -196,6 +196,12 @@ def finite_amounts(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("amount").isNotNull() & is_finite("amount"))
 
 
+def _nearest_rank(p: float, n: str):
+    """``ceil(p * n)`` in exact integer arithmetic, with ``p`` taken to millionths."""
+    millionths = int(round(p * 1_000_000))
+    return F.expr(f"(CAST({millionths} AS BIGINT) * `{n}` + 999999) div 1000000")
+
+
 def exact_percentiles(
     df: DataFrame,
     group: str,
@@ -230,7 +236,7 @@ def exact_percentiles(
                         F.lit(i).alias("_p"),
                         F.col("_lo")[i].alias("_lo"),
                         F.col("_hi")[i].alias("_hi"),
-                        F.ceil(F.lit(p) * F.col("_n")).cast("long").alias("_rank"),
+                        _nearest_rank(p, "_n").alias("_rank"),
                     )
                     for i, p in enumerate(probs)
                 ]
