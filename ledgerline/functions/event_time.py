@@ -21,6 +21,14 @@ EVENT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0
 # fixes the instant, so the session time zone does not matter.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
+# The same rule as a DuckDB expression over a ``"timestamp"`` column, giving a
+# naive UTC timestamp; reference SQL in the operator modules uses it.
+EVENT_TIME_SQL = (
+    "CASE WHEN regexp_full_match(\"timestamp\", "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})') "
+    "THEN make_timestamp(epoch_us(try_cast(\"timestamp\" AS TIMESTAMPTZ))) END"
+)
+
 _MICROS_PER_MINUTE = 60 * 1_000_000
 _MICROS_PER_HOUR = 3600 * 1_000_000
 _MICROS_PER_DAY = 86400 * 1_000_000

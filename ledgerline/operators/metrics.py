@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import event_time, is_finite, round_money, utc_date, utc_hour_start
+from ledgerline.functions.event_time import EVENT_TIME_SQL
 from ledgerline.operators.joins import checked_broadcast
 from ledgerline.schemas import ACCEPTED_CURRENCIES, GOLD_COLUMNS
 
@@ -271,12 +272,6 @@ def exact_amount_percentiles(silver: DataFrame) -> DataFrame:
 # DuckDB statements stating what the reports above return, over the clean
 # table registered as view ``cleansed_transactions``; tests compare the
 # DataFrame results with them.
-EVENT_TIME_SQL = (
-    "CASE WHEN regexp_full_match(\"timestamp\", "
-    "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})') "
-    "THEN make_timestamp(epoch_us(try_cast(\"timestamp\" AS TIMESTAMPTZ))) END"
-)
-
 USER_RISK_METRICS_SQL = """
 SELECT user_id,
        COUNT(transaction_id) AS total_transactions,

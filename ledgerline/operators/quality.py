@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import event_time, is_blank, is_finite
+from ledgerline.functions.event_time import EVENT_TIME_SQL
 from ledgerline.schemas import ACCEPTED_CURRENCIES, GATE_REPORT_SCHEMA, TRANSACTION_FIELDS
 from ledgerline.sources.tables import table_scan
 
@@ -235,6 +236,23 @@ def run_gate_on_table(spark: SparkSession, table: str, rules: Sequence[Rule] | N
     return quality_gate(table_scan(spark, table), rules)
 
 
+def daily_quality_trend(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Per UTC event date, the rows and each rule's violations.
+
+    Shows on which days bad rows entered the table; rows without a readable
+    event time are reported under a NULL date. One grouped aggregation with
+    a ``count_if`` per rule, partially aggregated before the shuffle.
+    """
+    from ledgerline.functions import utc_date
+
+    rules = list(rules if rules is not None else default_rules())
+    dated = df.withColumn("event_date", utc_date(event_time("timestamp")))
+    return dated.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(r.violates).alias(r.name) for r in rules],
+    )
+
+
 # DuckDB statements stating the gate's results over view ``cleansed_transactions``.
 QUALITY_GATE_REPORT_SQL = """
 WITH c AS (
@@ -259,3 +277,12 @@ WHERE (amount <= 0 AND NOT isnan(amount))
    OR currency NOT IN ('USD', 'EUR', 'GBP', 'NPR', 'JPY')
    OR transaction_id IS NULL
 """
+
+DAILY_QUALITY_TREND_SQL = """
+WITH t AS (SELECT *, CAST(""" + EVENT_TIME_SQL + """ AS DATE) AS event_date FROM cleansed_transactions)
+SELECT event_date, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE amount <= 0 AND NOT isnan(amount)) AS amount_positive,
+       COUNT(*) FILTER (WHERE currency NOT IN ('USD', 'EUR', 'GBP', 'NPR', 'JPY')) AS currency_allowed,
+       COUNT(*) FILTER (WHERE transaction_id IS NULL) AS transaction_id_not_null
+FROM t GROUP BY event_date
+"""

@@ -36,6 +36,11 @@ def producer_contract_validation(spark: SparkSession, tables_dir: str) -> DataFr
     return quality.contract_violations(inputs.parsed_messages(spark, tables_dir))
 
 
+def daily_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate rule counts per UTC event date of the clean table."""
+    return quality.daily_quality_trend(inputs.clean(spark, tables_dir))
+
+
 def main(argv: list[str] | None = None) -> int:
     """Gate a catalog table from the command line; exit status 1 on failure."""
     import argparse

@@ -207,3 +207,22 @@ def test_approx_distinct_users_per_hour_within_bound(spark, sf001, clean_rows):
     for r in gold.approx_distinct_users_per_hour(spark, sf001).collect():
         exact = len(users.get(r["hour_start"], ()))
         assert r["approx_users"] == exact if exact < 100 else abs(r["approx_users"] - exact) <= 0.02 * exact
+
+
+def test_consumer_lag(spark, sf001, parsed_messages):
+    landed = {r["json_payload"] for r in spark.read.parquet(os.path.join(sf001, "bronze_payloads.parquet")).collect()
+              if r["json_payload"] is not None}
+    per = defaultdict(list)
+    for m in parsed_messages:
+        text = None if m["value"] is None else bytes(m["value"]).decode("utf-8", errors="replace")
+        hour = m["broker_time"].replace(minute=0, second=0, microsecond=0)
+        per[m["partition"]].append((hour, m["offset"], text in landed if text is not None else False))
+    got = {(r["partition"], r["hour_start"]): r for r in broker.consumer_lag_by_partition(spark, sf001).collect()}
+    for partition, msgs in per.items():
+        for hour in sorted({h for h, _, _ in msgs}):
+            upto = [(o, ok) for h, o, ok in msgs if h <= hour]
+            row = got[(partition, hour)]
+            assert row["newest_offset"] == max(o for o, _ in upto)
+            landed_offsets = [o for o, ok in upto if ok]
+            assert row["landed_offset"] == (max(landed_offsets) if landed_offsets else None)
+            assert row["messages_behind"] == sum(1 for _, ok in upto if not ok)
