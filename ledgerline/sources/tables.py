@@ -23,8 +23,12 @@ class TableMissing(RuntimeError):
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``; a missing table raises."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        raise TableMissing(path) from exc
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:

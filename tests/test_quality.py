@@ -134,3 +134,8 @@ def test_gate_command_exit_status(spark):
     assert main([bad]) == 1
     assert main(["missing_table_for_cli"]) == 1
     assert main([good, "--extended"]) == 1
+
+
+def test_missing_table_folder_fails_the_job(spark, tmp_path):
+    with pytest.raises(TableMissing):
+        quality_jobs.quality_gate_report(spark, str(tmp_path / "nowhere"))

@@ -4,6 +4,7 @@ import json
 import os
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import broker, cleanse, metrics, quality
@@ -15,6 +16,11 @@ from ledgerline.sources import stream_append_sink
 from ledgerline.streaming.common import AVAILABLE_NOW, StreamPaths, run_to_end
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 def _msg(partition, offset, seconds, tid, amount, currency="USD", user="u1"):
     payload = json.dumps({"transaction_id": tid, "user_id": user, "amount": amount, "currency": currency,
                           "merchant_id": "m", "timestamp": "2025-06-02T00:00:00Z", "ip_address": "10.0.0.1"})
@@ -149,8 +155,6 @@ def test_watermarked_windows_close_and_drop_late(spark):
 
 
 def test_resume_requires_existing_checkpoint(spark):
-    import pytest
-
     root = run_folder(spark, "test_resume")
     topic, paths = f"{root}/topic", StreamPaths.under(f"{root}/bronze")
     _write_segment(spark, topic, 0, [_msg(0, 0, 1, "a", 1.0)])
