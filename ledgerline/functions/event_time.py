@@ -22,7 +22,7 @@ EVENT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 # The same rule as a DuckDB expression over a ``"timestamp"`` column, giving a
-# naive UTC timestamp; reference SQL in the operator modules uses it.
+# naive UTC timestamp; the DuckDB statements beside the operators use it.
 EVENT_TIME_SQL = (
     "CASE WHEN regexp_full_match(\"timestamp\", "
     "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})') "
