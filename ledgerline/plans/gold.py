@@ -118,3 +118,25 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = write_gold(current, path)
     batch_clean = silver_cleanse(inputs.bronze(spark, tables_dir))
     return publish_report(refresh_gold(report, current, batch_clean), path)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Write the per-user-and-currency report from a clean table."""
+    import argparse
+
+    from ledgerline.sources import table_scan
+
+    parser = argparse.ArgumentParser(description="Write the per-user risk report")
+    parser.add_argument("--table", required=True, help="clean catalog table")
+    parser.add_argument("--gold", required=True, help="report folder to overwrite")
+    parser.add_argument("--show", type=int, default=5, help="print this many top spenders")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.getOrCreate()
+    report = write_gold(table_scan(spark, args.table), args.gold)
+    if args.show:
+        metrics.gold_top_spenders(report, args.show).show(truncate=False)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

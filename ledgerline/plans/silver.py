@@ -223,3 +223,21 @@ def silver_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What rebuilding the clean table from broker messages would change."""
     new = cleanse.silver_from_messages(inputs.parsed_messages(spark, tables_dir))
     return snapshot_diff(inputs.clean(spark, tables_dir), new)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Rebuild the clean table from a raw landing folder."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Rebuild the clean transaction table from raw payloads")
+    parser.add_argument("--bronze", required=True, help="raw landing folder, read by its root")
+    parser.add_argument("--table", required=True, help="catalog table to replace")
+    parser.add_argument("--root", required=True, help="folder for the table's snapshots")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.getOrCreate()
+    build_silver_table(spark, spark.read.parquet(args.bronze), args.table, args.root)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

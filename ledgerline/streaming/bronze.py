@@ -49,3 +49,36 @@ def resume_landing(source: DataFrame, paths: StreamPaths, trigger: dict | None =
     if not fs.exists(path):
         raise FileNotFoundError(f"no stream checkpoint at {paths.checkpoint}")
     return bronze_ingest(source, paths, trigger)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run the landing stream: continuously, or over what is available with ``--available-now``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Land broker messages as raw JSON text")
+    parser.add_argument("--output", required=True, help="append-only landing folder")
+    parser.add_argument("--checkpoint", help="stream checkpoint (default: beside the output)")
+    parser.add_argument("--format", default="kafka", help="kafka, or a file format of message dumps")
+    parser.add_argument("--source", help="folder of message dumps (file formats)")
+    parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE",
+                        help="source option, e.g. subscribe=card_payments or kafka.bootstrap.servers=host:9092")
+    parser.add_argument("--available-now", action="store_true", help="stop once all available input is landed")
+    args = parser.parse_args(argv)
+    from pyspark.sql import SparkSession
+
+    from ledgerline.sources import stream_source
+
+    spark = SparkSession.builder.getOrCreate()
+    options = dict(item.split("=", 1) for item in args.option)
+    source = stream_source(spark, args.format, options, path=args.source)
+    checkpoint = args.checkpoint or f"{args.output.rstrip('/')}/_checkpoint"
+    paths = StreamPaths(f"{args.output.rstrip('/')}/data", checkpoint)
+    query = bronze_ingest(source, paths, AVAILABLE_NOW if args.available_now else None)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

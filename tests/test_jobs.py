@@ -206,3 +206,21 @@ def test_gated_command_exit_status(spark):
     assert gated.main(["--bronze", f"{root}/bronze_ok", *args]) == 0
     assert gated.main(["--bronze", f"{root}/bronze_bad", *args]) == 1
     assert spark.read.parquet(f"{root}/gold").collect()[0]["currency"] == "USD"
+
+
+def test_scheduled_commands_chain(spark, sf001):
+    from ledgerline.plans import gold as gold_jobs
+    from ledgerline.plans import silver as silver_jobs
+    from ledgerline.streaming import bronze as bronze_stream
+
+    root = run_folder(spark, "test_commands")
+    topic = f"{root}/topic"
+    spark.read.parquet(os.path.join(sf001, "txn_messages.parquet")).write.parquet(topic)
+    assert bronze_stream.main(["--format", "parquet", "--source", topic, "--output", f"{root}/bronze", "--available-now"]) == 0
+    landed = spark.read.parquet(f"{root}/bronze/data")
+    assert landed.count() == spark.read.parquet(topic).count()
+    table = run_table_name("silver")
+    assert silver_jobs.main(["--bronze", f"{root}/bronze/data", "--table", table, "--root", f"{root}/silver"]) == 0
+    assert gold_jobs.main(["--table", table, "--gold", f"{root}/gold", "--show", "0"]) == 0
+    expected = metrics.user_risk_metrics(cleanse.silver_cleanse(landed))
+    assert _same(spark.read.parquet(f"{root}/gold"), expected)
