@@ -31,13 +31,19 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise TableMissing(path) from exc
 
 
-def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
+def parquet_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a Parquet folder by its root.
 
     Reading the root (not a glob) lets Spark honour a streaming sink's
-    commit log, so uncommitted files are never read.
+    commit log, so uncommitted files are never read. With ``schema`` an
+    empty or not yet created folder reads as an empty table.
     """
-    return spark.read.parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def parquet_overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

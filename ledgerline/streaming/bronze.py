@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.cleanse import decode_payload
+from ledgerline.schemas import BRONZE_SCHEMA
 from ledgerline.session import run_folder
 from ledgerline.sources import parquet_scan, stream_append_sink
 from ledgerline.streaming.common import AVAILABLE_NOW, StreamPaths, run_to_end, table_stream
@@ -24,7 +25,7 @@ def bronze_ingest(source: DataFrame, paths: StreamPaths, trigger: dict | None =
 def land_topic(source: DataFrame, paths: StreamPaths) -> DataFrame:
     """Run the landing stream over everything available, then read the folder back."""
     run_to_end(bronze_ingest(source, paths, AVAILABLE_NOW))
-    return parquet_scan(source.sparkSession, paths.output)
+    return parquet_scan(source.sparkSession, paths.output, BRONZE_SCHEMA)
 
 
 def bronze_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

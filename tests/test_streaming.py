@@ -164,3 +164,13 @@ def test_resume_requires_existing_checkpoint(spark):
     _write_segment(spark, topic, 1, [_msg(0, 1, 2, "b", 1.0)])
     run_to_end(bronze.resume_landing(_stream(spark, topic), paths, AVAILABLE_NOW))
     assert parquet_scan(spark, paths.output).count() == 2
+
+
+def test_empty_topic_gives_empty_results(spark):
+    root = run_folder(spark, "test_empty")
+    topic = f"{root}/topic"
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(topic)
+    landed = bronze.land_topic(_stream(spark, topic), StreamPaths.under(f"{root}/bronze"))
+    assert landed.count() == 0 and landed.columns == ["json_payload"]
+    report = live.running_gold(_stream(spark, topic), f"{root}/gold")
+    assert report.count() == 0
