@@ -224,3 +224,22 @@ def test_scheduled_commands_chain(spark, sf001):
     assert gold_jobs.main(["--table", table, "--gold", f"{root}/gold", "--show", "0"]) == 0
     expected = metrics.user_risk_metrics(cleanse.silver_cleanse(landed))
     assert _same(spark.read.parquet(f"{root}/gold"), expected)
+
+
+def test_rerun_changes_nothing(spark, sf001):
+    bronze = spark.read.parquet(os.path.join(sf001, "bronze_payloads.parquet"))
+    # Keep only rows the gate accepts so the run publishes its report.
+    bronze = bronze.where(
+        F.get_json_object("json_payload", "$.currency").isin("USD", "EUR", "GBP", "NPR", "JPY")
+        & F.get_json_object("json_payload", "$.transaction_id").isNotNull()
+    )
+    root = run_folder(spark, "test_rerun")
+    table, gold_path = run_table_name("silver"), f"{root}/gold"
+    first = gated.gated_pipeline(spark, bronze, table, f"{root}/silver", gold_path)
+    assert first.passed, first.report.collect()
+    silver_1, gold_1 = table_scan(spark, table).collect(), spark.read.parquet(gold_path).collect()
+    second = gated.gated_pipeline(spark, bronze, table, f"{root}/silver", gold_path)
+    assert first.passed and second.passed
+    assert first.build.snapshot != second.build.snapshot
+    assert sorted(map(tuple, table_scan(spark, table).collect()), key=repr) == sorted(map(tuple, silver_1), key=repr)
+    assert sorted(map(tuple, spark.read.parquet(gold_path).collect()), key=repr) == sorted(map(tuple, gold_1), key=repr)
