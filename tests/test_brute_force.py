@@ -226,3 +226,50 @@ def test_consumer_lag(spark, sf001, parsed_messages):
             landed_offsets = [o for o, ok in upto if ok]
             assert row["landed_offset"] == (max(landed_offsets) if landed_offsets else None)
             assert row["messages_behind"] == sum(1 for _, ok in upto if not ok)
+
+
+FIELDS6 = ["user_id", "amount", "currency", "merchant_id", "timestamp", "ip_address"]
+
+
+def _passes(row):
+    a = row["amount"]
+    return a is not None and (math.isnan(a) or a > 0) and row["currency"] is not None
+
+
+def test_conflicting_duplicates(spark, sf001):
+    parsed = cleanse.parse_bronze(spark.read.parquet(os.path.join(sf001, "bronze_payloads.parquet"))).collect()
+    groups = defaultdict(list)
+    for r in parsed:
+        if r["transaction_id"] is not None:
+            groups[r["transaction_id"]].append(r)
+    expected = {}
+    for tid, rows in groups.items():
+        variants = {tuple(_key(r[f]) for f in FIELDS6) for r in rows}
+        if len(variants) > 1:
+            fields = [f for i, f in enumerate(FIELDS6) if len({v[i] for v in variants}) > 1]
+            outcomes = {_passes(r) for r in rows}
+            expected[tid] = (len(rows), len(variants), fields, len(outcomes) > 1)
+    got = {r["transaction_id"]: (r["copies"], r["variants"], r["fields"], r["outcome_depends_on_copy"])
+           for r in profiles.conflicting_duplicates(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_snapshot_diff(spark, sf001, parsed_messages):
+    old = {r["transaction_id"]: r.asDict()
+           for r in spark.read.parquet(os.path.join(sf001, "cleansed_transactions.parquet")).collect()}
+    first = {}
+    for m in sorted(parsed_messages, key=lambda m: (m["broker_time"], m["partition"], m["offset"])):
+        first.setdefault(m["transaction_id"], m)
+    new = {tid: m for tid, m in first.items() if _passes(m)}
+    expected = {}
+    for tid in set(old) | set(new):
+        if tid not in old:
+            expected[tid] = ("added", [])
+        elif tid not in new:
+            expected[tid] = ("removed", [])
+        else:
+            diff = [f for f in FIELDS6 if _key(old[tid][f]) != _key(new[tid][f])]
+            if diff:
+                expected[tid] = ("changed", diff)
+    got = {r["transaction_id"]: (r["change"], r["fields"]) for r in silver.silver_snapshot_diff(spark, sf001).collect()}
+    assert got == expected
