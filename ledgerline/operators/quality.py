@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import event_time, is_blank, is_finite
@@ -77,14 +78,18 @@ def check_timestamp_readable(column: str = "timestamp") -> Rule:
     return Rule("timestamp_unreadable", event_time(column).isNull())
 
 
+REPEATED_ID_RULE = "transaction_id_repeated"
+
+
 def check_id_repeated(column: str = "transaction_id") -> Rule:
     """Rows whose non-NULL id occurs more than once.
 
-    Needs a per-id count, so ``quality_gate`` adds it with one grouped
-    aggregation joined back on the id rather than a window, which keeps a
-    hot id from landing in a single sorted task.
+    The gate counts this rule from one aggregation per id (the sum of the
+    copy counts above one), without joining the table back; row-level
+    listings add the per-id count with a grouped count joined on the id.
+    Neither uses a window, so a hot id never lands in one sorted task.
     """
-    return Rule("transaction_id_repeated", F.col("_id_copies") > 1)
+    return Rule(REPEATED_ID_RULE, F.col("_id_copies") > 1)
 
 
 def extended_rules(allowed: Sequence[str] = ACCEPTED_CURRENCIES) -> list[Rule]:
@@ -100,7 +105,7 @@ def extended_rules(allowed: Sequence[str] = ACCEPTED_CURRENCIES) -> list[Rule]:
 
 
 def _with_id_copies(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    if not any(r.name == "transaction_id_repeated" for r in rules):
+    if not any(r.name == REPEATED_ID_RULE for r in rules):
         return df
     keyed = df.where(F.col("transaction_id").isNotNull())
     copies = keyed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_id_copies"))
@@ -113,23 +118,47 @@ def _with_id_copies(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def gate_report(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """One row per rule: ``rule, violations, total_rows, passed``, in one pass."""
+    """One row per rule: ``rule, violations, total_rows, passed``.
+
+    Row-level rules are counted together in a single aggregation over the
+    table. The repeated-id rule, when present, is counted from a second
+    aggregation of copies per id; the two small results are unioned, never
+    joined.
+    """
     rules = list(rules if rules is not None else default_rules())
-    source = _with_id_copies(df, rules)
-    counts = source.agg(
+    row_rules = [(i, r) for i, r in enumerate(rules) if r.name != REPEATED_ID_RULE]
+    counts = df.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        *[F.count_if(r.violates).alias(f"_v{i}") for i, r in enumerate(rules)],
+        *[F.count_if(r.violates).alias(f"_v{i}") for i, r in row_rules],
+    )
+    # A typed sentinel entry (rule NULL) keeps the array non-empty and
+    # carries the row count when only the repeated-id rule is asked for.
+    sentinel = F.struct(
+        F.lit(-1).alias("_order"), F.lit(None).cast("string").alias("rule"), F.lit(None).cast("long").alias("violations")
     )
     per_rule = F.array(
         *[
-            F.struct(F.lit(r.name).alias("rule"), F.col(f"_v{i}").alias("violations"))
-            for i, r in enumerate(rules)
-        ]
+            F.struct(F.lit(i).alias("_order"), F.lit(r.name).alias("rule"), F.col(f"_v{i}").cast("long").alias("violations"))
+            for i, r in row_rules
+        ],
+        sentinel,
     )
-    return counts.select(F.inline(per_rule), "total_rows").select(
+    long = counts.select(F.inline(per_rule), F.col("total_rows").cast("long"))
+    for i, r in enumerate(rules):
+        if r.name != REPEATED_ID_RULE:
+            continue
+        copies = df.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_c"))
+        repeated = copies.agg(F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0)).cast("long").alias("violations"))
+        long = long.unionByName(
+            repeated.select(F.lit(i).alias("_order"), F.lit(r.name).alias("rule"), "violations",
+                            F.lit(None).cast("long").alias("total_rows"))
+        )
+    # At most one row per rule: a whole-result window is tiny.
+    long = long.withColumn("total_rows", F.max("total_rows").over(Window.partitionBy()))
+    return long.where(F.col("rule").isNotNull()).orderBy("_order").select(
         "rule",
-        F.col("violations").cast("long"),
-        F.col("total_rows").cast("long"),
+        "violations",
+        "total_rows",
         (F.col("violations") == 0).alias("passed"),
     )
 
@@ -173,6 +202,7 @@ def accepted_codes(currency_codes: DataFrame, limit: int = 10_000) -> list[str]:
 def gate_blocking_rows(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Rows that break at least one rule, with the broken rule names in order."""
     rules = list(rules if rules is not None else default_rules())
+    df = _with_id_copies(df, rules)
     broken = F.array_compact(
         F.array(*[F.when(F.coalesce(r.violates, F.lit(False)), F.lit(r.name)) for r in rules])
     )
@@ -194,6 +224,7 @@ def validate_contract(
     valid and invalid rows can be split without a second pass.
     """
     by_name = {r.name: r for r in rules}
+    df = _with_id_copies(df, rules)
     items = []
     for name in required:
         missing = F.col(name).isNull()
