@@ -116,9 +116,20 @@ def quarantine_rejects(parsed_with_value: DataFrame) -> DataFrame:
     so marking them is a join without hot keys even though all NULL ids
     share one dedup group.
     """
-    kept = cleanse.dedup_first_arrival(parsed_with_value.drop("value")).select(
-        "partition", "offset", F.lit(True).alias("_kept"),
-        (F.col("amount") > 0).alias("_amount_ok"), F.col("currency").isNotNull().alias("_currency_ok"),
+    # Only the arrival order and the two filter outcomes travel through the
+    # dedup shuffle, so the kept-copy side parses three fields and shuffles a
+    # few fixed-width values per message.
+    flags = F.struct(
+        "broker_time",
+        "partition",
+        "offset",
+        F.coalesce(F.col("amount") > 0, F.lit(False)).alias("_amount_ok"),
+        F.col("currency").isNotNull().alias("_currency_ok"),
+    )
+    kept = (
+        parsed_with_value.groupBy("transaction_id")
+        .agg(F.min(flags).alias("_k"))
+        .select("_k.partition", "_k.offset", F.lit(True).alias("_kept"), "_k._amount_ok", "_k._currency_ok")
     )
     marked = parsed_with_value.join(kept, ["partition", "offset"], "left")
     reason = (

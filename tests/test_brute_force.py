@@ -273,3 +273,23 @@ def test_snapshot_diff(spark, sf001, parsed_messages):
                 expected[tid] = ("changed", diff)
     got = {r["transaction_id"]: (r["change"], r["fields"]) for r in silver.silver_snapshot_diff(spark, sf001).collect()}
     assert got == expected
+
+
+def test_rejects_reasons(spark, sf001, parsed_messages):
+    fields = ["transaction_id", *FIELDS6]
+    first = {}
+    for m in sorted(parsed_messages, key=lambda m: (m["broker_time"], m["partition"], m["offset"])):
+        first.setdefault(m["transaction_id"], (m["partition"], m["offset"]))
+    expected = {}
+    for m in parsed_messages:
+        pos = (m["partition"], m["offset"])
+        if all(m[f] is None for f in fields):
+            expected[pos] = "unparseable"
+        elif first[m["transaction_id"]] != pos:
+            expected[pos] = "duplicate"
+        elif not (m["amount"] is not None and (math.isnan(m["amount"]) or m["amount"] > 0)):
+            expected[pos] = "amount"
+        elif m["currency"] is None:
+            expected[pos] = "currency"
+    got = {(r["partition"], r["offset"]): r["reason"] for r in silver.silver_rejects_quarantine(spark, sf001).collect()}
+    assert got == expected
