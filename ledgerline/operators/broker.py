@@ -130,13 +130,18 @@ def oversized_payloads(messages: DataFrame, limit: int = 1024) -> DataFrame:
 
 
 def duplicate_transaction_report(parsed_messages_with_value: DataFrame) -> DataFrame:
-    """Ids sent more than once: copies, distinct raw payloads, time span, partitions."""
+    """Ids sent more than once: copies, distinct raw payloads, time span, partitions.
+
+    Payloads are compared by their SHA-256 digest, so the distinct count
+    shuffles 64 characters per message instead of the payload itself; two
+    different payloads of one id colliding is not a practical concern.
+    """
     keyed = parsed_messages_with_value.where(F.col("transaction_id").isNotNull())
     return (
         keyed.groupBy("transaction_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("value").alias("distinct_payloads"),
+            F.count_distinct(F.sha2(F.col("value"), 256)).alias("distinct_payloads"),
             F.min("broker_time").alias("first_seen"),
             F.max("broker_time").alias("last_seen"),
             F.count_distinct("partition").alias("partitions"),
