@@ -90,3 +90,21 @@ def test_heavy_hitters_on_messages(spark, sf001):
     out = broker.approx_heavy_hitter_merchants(spark, sf001).collect()
     assert 0 < len(out) <= 20
     assert os.path.isdir(sf001)
+
+
+def test_misra_gries_bound_when_shrinking():
+    import pandas as pd
+
+    rng = random.Random(2)
+    values = [f"h{i}" for i in range(5) for _ in range(400 - 50 * i)] + [f"c{rng.randint(0, 5000)}" for _ in range(6000)]
+    rng.shuffle(values)
+    batches = [pd.DataFrame({"m": values[i:i + 500]}) for i in range(0, len(values), 500)]
+    capacity = 20
+    (summary,) = list(approx.misra_gries(iter(batches), capacity, "m"))
+    assert len(summary) <= capacity
+    exact = pd.Series(values).value_counts()
+    bound = len(values) / (capacity + 1)
+    got = dict(zip(summary["m"], summary["count"]))
+    for name, true in exact.items():
+        est = got.get(name, 0)
+        assert est <= true and true - est <= bound
