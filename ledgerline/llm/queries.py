@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import fingerprint, language, toxicity
+from ledgerline.llm import fingerprint, language, minhash, mixing, packing, private, toxicity
 from ledgerline.sources.tables import load_table
 
 
@@ -38,3 +40,29 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, and which document stands for it."""
+    return minhash.near_duplicates(load_table(spark, tables_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return private.personal_data(load_table(spark, tables_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a weighted mixture of the sources takes."""
+    return mixing.words_taken(mixing.mix_sources(load_table(spark, tables_dir, "documents")))
+
+
+def vocabulary_ranks(folder: str | None = None) -> bytes:
+    """The byte-level vocabulary in ``folder``, or in the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every tokenized document lies in the training sequences."""
+    return packing.pack(packing.token_pieces(load_table(spark, tables_dir, "documents"), vocabulary_ranks()))

@@ -85,6 +85,7 @@ def fit(
     labels: np.ndarray,
     vocabulary: int = 1 << 10,
     least: int = 4,
+    clear: float = 4.0,
     size: int = 6,
     epochs: int = 40,
     rate: float = 0.2,
@@ -94,7 +95,8 @@ def fit(
     """Fit a machine to texts given as runs of hashed terms.
 
     The ``vocabulary`` terms whose rate differs most between the classes,
-    among those in at least ``least`` texts, get weights and vectors;
+    among those in at least ``least`` texts and over ``clear`` standard
+    errors away from the common rate, get weights and vectors;
     logistic loss is lowered by AdaGrad over shuffled batches.
     """
     rng = np.random.default_rng(seed)
@@ -106,7 +108,7 @@ def fit(
     pull = np.abs(hits - counts * share) / np.sqrt(counts * share * (1 - share))
     pull[counts < least] = 0
     chosen = np.sort(np.argsort(-pull, kind="stable")[:vocabulary])
-    chosen = chosen[pull[chosen] > 0]
+    chosen = chosen[pull[chosen] > clear]
     place = np.full(len(known), -1)
     place[chosen] = np.arange(len(chosen))
     at = place[at]
