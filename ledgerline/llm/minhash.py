@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text import Words, mix, slices, stored, utf8
@@ -23,6 +23,9 @@ from ledgerline.operators.joins import checked_broadcast
 
 SHINGLE = 5
 _STEP = 0x9FB21C651E98DF25
+# A register's value is also kept in four bits, sixteen to a 64-bit number.
+_NIBBLES = 16
+_LOW_BITS = 0x1111111111111111
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,18 +94,37 @@ def prob_minhash(element: np.ndarray, weight: np.ndarray, rows: np.ndarray, regi
     return out
 
 
-def _sketches(texts: pa.Array, bands: int, band_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's content hash, number of shingles and band hashes."""
+def _sketches(texts: pa.Array, bands: int, band_size: int) -> tuple[np.ndarray, ...]:
+    """Each text's content hash, number of shingles, band hashes and packed registers.
+
+    A shingle weighs one plus the logarithm of its count, so that a line
+    repeated many times does not outweigh the rest of a text.
+    """
     hashes, offsets, whole = shingles(texts)
     row = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(offsets))
     keys, weight = np.unique(row << np.uint64(44) | hashes >> np.uint64(20), return_counts=True)
     sets = np.searchsorted(keys >> np.uint64(44), np.arange(len(texts) + 1, dtype=np.uint64))
     element = mix(keys & np.uint64((1 << 44) - 1))
-    firsts = prob_minhash(element, weight.astype(float), sets, bands * band_size).reshape(len(texts), bands, band_size)
+    firsts = prob_minhash(element, 1 + np.log(weight), sets, bands * band_size).reshape(len(texts), bands, band_size)
     band = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(_STEP), firsts.shape[:2])
     for k in range(band_size):
         band = mix(band * np.uint64(3) + firsts[:, :, k])
-    return whole, np.diff(offsets), band
+    low = np.zeros((len(texts), -(-bands * band_size // _NIBBLES) * _NIBBLES), np.uint64)
+    low[:, : bands * band_size] = mix(firsts.reshape(len(texts), -1)) & np.uint64(15)
+    shifts = np.arange(0, 64, 4, dtype=np.uint64)
+    packed = np.bitwise_or.reduce(low.reshape(len(texts), -1, _NIBBLES) << shifts, axis=2)
+    return whole, np.diff(offsets), band, packed
+
+
+def _agreeing(a: str, b: str, words: int) -> Column:
+    """How many packed registers of two documents are equal, unused ones included."""
+    equal = F.lit(words * _NIBBLES)
+    for k in range(words):
+        x = F.element_at(a, k + 1).bitwiseXOR(F.element_at(b, k + 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        equal = equal - F.bit_count(x.bitwiseAND(F.lit(_LOW_BITS)))
+    return equal
 
 
 def near_duplicates(
@@ -119,35 +141,39 @@ def near_duplicates(
 
     Within a group of equal bands, every member is first compared with one
     member only; members that are still in different components afterwards
-    are then compared with each other, so large groups of copies cost one
-    comparison per member and no link between components is missed.
+    are then compared with each other where their registers allow a link,
+    so large groups of copies cost one comparison per member and links
+    between components are still found.
     """
     rows = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                whole, count, band = _sketches(part.column("text"), bands, band_size)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.arange(0, band.size + 1, bands), pa.int32()), pa.array(band.reshape(-1).view(np.int64))
-                )
+                whole, count, *lists = _sketches(part.column("text"), bands, band_size)
+                lists = [
+                    pa.ListArray.from_arrays(
+                        pa.array(np.arange(0, x.size + 1, x.shape[1]), pa.int32()), pa.array(x.reshape(-1).view(np.int64))
+                    )
+                    for x in lists
+                ]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(whole.view(np.int64)), pa.array(count), lists],
-                    ["doc_id", "content", "shingles", "bands"],
+                    [part.column("doc_id"), pa.array(whole.view(np.int64)), pa.array(count), *lists],
+                    ["doc_id", "content", "shingles", "bands", "packed"],
                 )
 
-    sketched = stored(rows.mapInArrow(sketch, "doc_id long, content long, shingles long, bands array<long>"), "minhash")
+    schema = "doc_id long, content long, shingles long, bands array<long>, packed array<long>"
+    sketched = stored(rows.mapInArrow(sketch, schema), "minhash")
     same = ["content", "shingles"]
     members = sketched.select("doc_id", *same)
-    firsts = members.groupBy(*same).agg(F.min("doc_id").alias("first"))
-    classes = stored(members.join(firsts, same).select("doc_id", "first").distinct(), "minhash")
+    copied = members.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    copies = members.join(stored(copied.select(*same, "first"), "minhash"), same, "left")
+    classes = stored(copies.select("doc_id", F.coalesce("first", "doc_id").alias("first")), "minhash")
 
-    buckets = (
-        sketched.where(F.col("shingles") > 0)
-        .join(classes.where(F.col("doc_id") == F.col("first")).select("doc_id").distinct(), "doc_id")
-        .select("doc_id", F.explode("bands").alias("bucket"))
-        .distinct()
+    shown = sketched.where(F.col("shingles") > 0).join(
+        classes.where(F.col("doc_id") != F.col("first")).select("doc_id"), "doc_id", "left_anti"
     )
+    buckets = shown.select("doc_id", F.explode("bands").alias("bucket"))
     middle = F.struct(F.xxhash64("doc_id", "bucket").alias("order"), F.col("doc_id").alias("hub"))
     shared = buckets.groupBy("bucket").agg(F.min(middle).alias("m"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     grouped = stored(buckets.join(shared.select("bucket", F.col("m.hub").alias("hub")), "bucket"), "minhash")
@@ -170,11 +196,24 @@ def near_duplicates(
         .where(F.col("low") != F.col("high"))
         .select("bucket")
     )
-    apart = placed.join(mixed, "bucket")
-    other = apart.select("bucket", F.col("doc_id").alias("other"), F.col("component").alias("theirs"))
+    apart = placed.join(mixed, "bucket").join(shown.select("doc_id", "bands", "packed"), "doc_id")
+    other = apart.select(
+        "bucket",
+        F.col("doc_id").alias("other"),
+        F.col("component").alias("theirs"),
+        F.col("bands").alias("their_bands"),
+        F.col("packed").alias("their_packed"),
+    )
+    # Links have far more registers in common than this; a pair is taken in the first bucket it shares.
+    registers, likely = bands * band_size, threshold - 0.12
+    words = -(-registers // _NIBBLES)
+    enough = registers * (likely + (1 - likely) / _NIBBLES) + words * _NIBBLES - registers
+    shares = F.array_position(F.zip_with("bands", "their_bands", lambda x, y: x == y), F.lit(True))
     rest = (
         apart.join(other, "bucket")
         .where(F.col("component") < F.col("theirs"))
+        .where(_agreeing("packed", "their_packed", words) >= enough)
+        .where(F.element_at("bands", shares.cast("int")) == F.col("bucket"))
         .select(*pair("doc_id", "other"))
         .distinct()
         .join(compared, ["a", "b"], "left_anti")
@@ -183,10 +222,10 @@ def near_duplicates(
     joined = classes.where(F.col("doc_id") != F.col("first")).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     final = connected_components(links.unionByName(more))
     # Copies follow their class; an id with several texts joins the classes of all of them.
-    spread = classes.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    if spread.limit(1).count():
+    repeated = classes.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).count()
+    if repeated:
         final = connected_components(links.unionByName(more).unionByName(joined))
-    first = classes.groupBy("doc_id").agg(F.min("first").alias("first"))
+    first = classes.groupBy("doc_id").agg(F.min("first").alias("first")) if repeated else classes
     named = first.join(final.withColumnRenamed("id", "first"), "first", "left")
     return named.select(
         "doc_id",

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import fingerprint, language, minhash, mixing, packing, private, toxicity
+from ledgerline.llm import chat, fingerprint, language, minhash, mixing, packing, private, scoring, toxicity, vectors
 from ledgerline.sources.tables import load_table
 
 
@@ -66,3 +66,21 @@ def vocabulary_ranks(folder: str | None = None) -> bytes:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every tokenized document lies in the training sequences."""
     return packing.pack(packing.token_pieces(load_table(spark, tables_dir, "documents"), vocabulary_ranks()))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more."""
+    return vectors.similar_vectors(load_table(spark, tables_dir, "embeddings"))
+
+
+def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every whole conversation as one training text, without its earlier snapshots."""
+    return chat.render_conversations(load_table(spark, tables_dir, "conversations"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-likelihood of every document under a language model of four fifths of them."""
+    documents = load_table(spark, tables_dir, "documents")
+    scored = scoring.score_documents(documents, fold(5) != 1)
+    names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", (fold(5) == 1).alias("held_out"), *names)

@@ -144,7 +144,7 @@ def fit(
     return model
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> FactorizationMachine:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> FactorizationMachine:
     """Fit the machine to labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``; NULL labels are skipped and a
