@@ -196,29 +196,28 @@ def near_duplicates(
         .where(F.col("low") != F.col("high"))
         .select("bucket")
     )
-    apart = placed.join(mixed, "bucket").join(shown.select("doc_id", "bands", "packed"), "doc_id")
+    apart = placed.join(mixed, "bucket").join(shown.select("doc_id", "bands", "packed"), "doc_id").join(sets, "doc_id")
     other = apart.select(
         "bucket",
         F.col("doc_id").alias("other"),
         F.col("component").alias("theirs"),
         F.col("bands").alias("their_bands"),
         F.col("packed").alias("their_packed"),
+        F.col("shingles").alias("their_shingles"),
     )
     # Links have far more registers in common than this; a pair is taken in the first bucket it shares.
     registers, likely = bands * band_size, threshold - 0.12
     words = -(-registers // _NIBBLES)
     enough = registers * (likely + (1 - likely) / _NIBBLES) + words * _NIBBLES - registers
     shares = F.array_position(F.zip_with("bands", "their_bands", lambda x, y: x == y), F.lit(True))
-    rest = (
+    more = (
         apart.join(other, "bucket")
         .where(F.col("component") < F.col("theirs"))
         .where(_agreeing("packed", "their_packed", words) >= enough)
         .where(F.element_at("bands", shares.cast("int")) == F.col("bucket"))
+        .where(_similar("shingles", "their_shingles", threshold))
         .select(*pair("doc_id", "other"))
-        .distinct()
-        .join(compared, ["a", "b"], "left_anti")
     )
-    more = _alike(rest, sets, threshold)
     joined = classes.where(F.col("doc_id") != F.col("first")).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     final = connected_components(links.unionByName(more))
     # Copies follow their class; an id with several texts joins the classes of all of them.
@@ -255,8 +254,12 @@ def _alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose shingle sets are at least ``threshold`` alike."""
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("x", "y")))
-    return both.where(F.col("common") >= threshold * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b").distinct()
+    return pairs.join(one, "a").join(two, "b").where(_similar("x", "y", threshold)).select("a", "b").distinct()
+
+
+def _similar(a: str, b: str, threshold: float) -> Column:
+    """Whether two sets' common part is at least ``threshold`` of their union."""
+    return F.size(F.array_intersect(a, b)) * (1 + threshold) >= threshold * (F.size(a) + F.size(b)) - 1e-9
 
 
 def keep_one_of_each(documents: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -55,7 +55,7 @@ def count_words(documents: DataFrame) -> DataFrame:
             for part in slices(batch):
                 held.append(text_tokens(part.column("text"))[:2])
                 size += len(held[-1][0])
-                if size > 3_000_000:
+                if size > 2_000_000:
                     yield counted()
                     held, size = [], 0
         if held:
@@ -231,7 +231,7 @@ class RecurrentModel:
                 back[rows] += chance @ w["words"][k].T
         return out, back
 
-    def log_chances(self, place: np.ndarray, rows: np.ndarray, window: int = 64, lanes: int = 512) -> np.ndarray:
+    def log_chances(self, place: np.ndarray, rows: np.ndarray, window: int = 32, lanes: int = 384) -> np.ndarray:
         """Natural log chance of each token's place, given all before it in its text."""
         at, starts = _lanes(rows, lanes)
         out = np.zeros(len(place))
@@ -339,7 +339,7 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = shared.value
         for batch in batches:
-            for part in slices(batch, size=1 << 24):
+            for part in slices(batch, size=1 << 23):
                 pieces = [text_tokens(p.column("text")) for p in slices(part)]
                 token, opening = (np.concatenate(x) for x in list(zip(*pieces))[:2])
                 sizes = np.concatenate([np.diff(p[2]) for p in pieces])
