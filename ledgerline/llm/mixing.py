@@ -216,7 +216,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     sizes = stored(document_sizes(documents), "mixing")
     totals = {r["source"]: r["n"] for r in sizes.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     sources = source_targets(totals, weights, share, most)
-    slots = mixture_slots(documents.sparkSession, sources)
+    # Slots are drawn from a few shard numbers, so Spark would take them for a small table and broadcast them.
+    slots = mixture_slots(documents.sparkSession, sources).hint("merge")
     pieces = slots.join(source_blocks(sizes, sources), ["source_no", "block"]).withColumn(
         "words", F.least("words", F.col("limit") - F.col("place"))
     )
@@ -233,7 +234,7 @@ def words_taken(mixture: Mixture) -> DataFrame:
     taken = mixture.pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
     return (
         mixture.sizes.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
-        .join(taken, "doc_id", "left")
+        .join(taken.hint("merge"), "doc_id", "left")
         .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
 
@@ -251,12 +252,13 @@ def mixed_documents(documents: DataFrame, **plan) -> DataFrame:
     runs = (
         mixture.pieces.groupBy("doc_id", "turn")
         .agg(F.sum("words").alias("_taken"), F.sort_array(F.collect_list(F.struct("start", "words"))).alias("_runs"))
+        .hint("merge")
         .join(mixture.sizes.select("doc_id", "size"), "doc_id")
         .select("doc_id", F.when(F.col("_taken") < F.col("size"), F.col("_runs")).alias("_runs"))
     )
     columns = documents.columns
     rows = documents.where(F.col("doc_id").isNotNull())
-    both = rows.join(runs, "doc_id").select(*columns, "_runs")
+    both = rows.join(runs.hint("merge"), "doc_id").select(*columns, "_runs")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
