@@ -13,13 +13,11 @@ from ledgerline.functions.event_time import (
     utc_hour_start,
     utc_minute_start,
 )
-from ledgerline.functions.numeric import is_finite, not_positive, round_money, seconds_between
+from ledgerline.functions.numeric import is_finite, round_money, seconds_between
 from ledgerline.functions.payload import (
     all_fields_null,
-    any_field_present,
     decode_utf8,
     parse_payload,
-    payload_columns,
     value_bytes,
 )
 from ledgerline.functions.text import has_digit, is_blank
@@ -28,15 +26,12 @@ __all__ = [
     "EVENT_TIME_FORMAT",
     "EVENT_TIME_REGEX",
     "all_fields_null",
-    "any_field_present",
     "decode_utf8",
     "event_time",
     "has_digit",
     "is_blank",
     "is_finite",
-    "not_positive",
     "parse_payload",
-    "payload_columns",
     "round_money",
     "seconds_between",
     "utc_date",

@@ -43,7 +43,9 @@ def event_time(text: Column | str) -> Column:
 
 
 def _floor_micros(ts: Column, unit: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(unit)).cast("long")
+    """Whole units since the epoch, in integer arithmetic so that far dates stay exact."""
+    micros = F.unix_micros(ts)
+    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -18,12 +18,6 @@ def is_finite(col: Column | str) -> Column:
     return ~F.isnan(c) & (c != F.lit(float("inf"))) & (c != F.lit(float("-inf")))
 
 
-def not_positive(col: Column | str) -> Column:
-    """True when an amount is NULL, NaN, or not greater than zero."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | F.isnan(c) | (c <= F.lit(0.0))
-
-
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Difference of two timestamps in seconds, to the microsecond."""
     a = F.col(later) if isinstance(later, str) else later

@@ -33,11 +33,6 @@ def parse_payload(text: Column | str) -> Column:
     return F.from_json(col, TRANSACTION_SCHEMA)
 
 
-def payload_columns(struct_col: str) -> list[Column]:
-    """The struct's fields as top-level columns, in table order."""
-    return [F.col(f"{struct_col}.{name}").alias(name) for name in TRANSACTION_FIELDS]
-
-
 def all_fields_null(prefix: str | None = None) -> Column:
     """True when every one of the seven fields is NULL."""
     cols = [F.col(f"{prefix}.{n}" if prefix else n) for n in TRANSACTION_FIELDS]
@@ -47,11 +42,6 @@ def all_fields_null(prefix: str | None = None) -> Column:
     return cond
 
 
-def any_field_present(prefix: str | None = None) -> Column:
-    """True when at least one of the seven fields parsed."""
-    return ~all_fields_null(prefix)
-
-
 def value_bytes(value: Column | str) -> Column:
     """Length of a binary value in bytes, NULL counting as 0."""
     col = F.col(value) if isinstance(value, str) else value

@@ -1,36 +1,31 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use Spark's built-in HyperLogLog sketches
-(``hll_sketch_agg``), which stay exact while a group is small and then
-switch to a fixed-size register array: partial sketches are merged
-across tasks, so a hot user costs one sketch per task, not a shuffle of
-its merchants. Quantiles use ``percentile_approx``. Heavy hitters use a
-Misra-Gries summary per input partition, merged by key.
+Distinct counts use Spark's built-in theta sketches, which keep every value
+while a group is small, so small counts are exact: partial sketches are
+merged across tasks, so a hot user costs one sketch per task, not a shuffle
+of its merchants. Quantiles use ``percentile_approx`` and heavy hitters
+``approx_top_k``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import event_time, round_money, utc_hour_start
-from ledgerline.functions.shipping import ship_by_value
 from ledgerline.operators.metrics import finite_amounts
 
-# log2 of the HLL register count: 2^16 registers give about 0.4% relative
-# standard error, so a 2% bound holds with a wide margin.
-HLL_LG_K = 16
+# log2 of the values a sketch keeps: 2^16 give about 0.4% relative standard
+# error, so a 2% bound holds with a wide margin.
+SKETCH_LG_K = 16
 
 
-def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K):
     """Estimated number of distinct non-NULL values (0 for none)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), lg_k))
 
 
-def approx_distinct_merchants_per_user(silver: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+def approx_distinct_merchants_per_user(silver: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """The per-user-and-currency report with merchants estimated by sketch."""
     return silver.groupBy("user_id", "currency").agg(
         F.count("transaction_id").alias("total_transactions"),
@@ -39,7 +34,7 @@ def approx_distinct_merchants_per_user(silver: DataFrame, lg_k: int = HLL_LG_K)
     ).select("user_id", "currency", "total_transactions", "approx_merchants", "total_volume_spent")
 
 
-def approx_distinct_users_per_hour(silver: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+def approx_distinct_users_per_hour(silver: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Rows and estimated distinct users per UTC event hour."""
     timed = silver.withColumn("_t", event_time("timestamp")).where(F.col("_t").isNotNull())
     return timed.groupBy(utc_hour_start("_t").alias("hour_start")).agg(
@@ -65,54 +60,18 @@ def approx_amount_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def misra_gries(batches: Iterator[pd.DataFrame], capacity: int, column: str) -> Iterator[pd.DataFrame]:
-    """Summarise one partition's values into at most ``capacity`` counters.
+def heavy_hitters(df: DataFrame, column: str, k: int = 20, tracked: int = 100_000) -> DataFrame:
+    """The ``k`` most frequent non-NULL values, by Spark's frequent-items sketch.
 
-    Counts are exact until the table outgrows ``capacity``; then every
-    counter is lowered by the (capacity+1)-th largest count and the ones at
-    zero are dropped. Each value's count is under-estimated by at most
-    rows / (capacity + 1), the classic Misra-Gries bound, and summaries from
-    different partitions add up with the same bound over all rows.
-    """
-    counts = pd.Series(dtype="int64")
-    for batch in batches:
-        values = batch[column].dropna()
-        if values.empty:
-            continue
-        counts = counts.add(values.value_counts(), fill_value=0)
-        if len(counts) > 4 * capacity:
-            counts = _mg_shrink(counts, capacity)
-    if len(counts) > capacity:
-        counts = _mg_shrink(counts, capacity)
-    if len(counts):
-        yield pd.DataFrame({column: counts.index.astype(str), "count": counts.values.astype("int64")})
-
-
-def _mg_shrink(counts: pd.Series, capacity: int) -> pd.Series:
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    lowered = counts - cut
-    return lowered[lowered > 0]
-
-
-def heavy_hitters(df: DataFrame, column: str, k: int = 20, epsilon: float = 0.001) -> DataFrame:
-    """The ``k`` most frequent non-NULL values, counted within ``epsilon * N``.
-
-    One pass: each input partition is reduced to a Misra-Gries summary in
-    a vectorised Pandas function, only summaries are shuffled, and they are
-    summed per value. Estimates never exceed the true count and fall short
-    by at most ``epsilon * N``.
+    Each task keeps at most ``tracked`` values and only sketches are merged.
+    Counts are exact while there are fewer distinct values than the sketch
+    tracks, and off by a small share of all rows beyond that.
     """
-    capacity = int(2 / epsilon)
-    ship_by_value(__name__)
-    values = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
-    summaries = values.mapInPandas(
-        lambda it: misra_gries(it, capacity, column), f"{column} string, count long"
-    )
-    merged = summaries.groupBy(column).agg(F.sum("count").alias("approx_messages"))
-    order = [F.col("approx_messages").desc(), F.col(column).asc()]
-    top = merged.orderBy(*order).limit(k)
+    values = df.select(F.col(column).cast("string").alias("item")).where(F.col("item").isNotNull())
+    top = values.agg(F.call_function("approx_top_k", F.col("item"), F.lit(k), F.lit(tracked)).alias("top")).select(F.inline("top"))
+    order = Window.orderBy(F.col("count").desc(), F.col("item").asc())
     return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        column,
-        F.col("approx_messages").cast("long"),
+        F.row_number().over(order).cast("int").alias("rank"),
+        F.col("item").alias(column),
+        F.col("count").cast("long").alias("approx_messages"),
     )

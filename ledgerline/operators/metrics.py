@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import event_time, is_finite, round_money, utc_date, utc_hour_start
 from ledgerline.functions.event_time import EVENT_TIME_SQL
 from ledgerline.operators.joins import checked_broadcast
+from ledgerline.sources.tables import sql_over_view
 from ledgerline.schemas import ACCEPTED_CURRENCIES, GOLD_COLUMNS
 
 
@@ -48,6 +49,47 @@ def user_risk_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
+def merchant_activity(silver: DataFrame) -> DataFrame:
+    """Transactions, distinct customers and volume per merchant and currency."""
+    keys = ["merchant_id", "currency"]
+    parts = [
+        group_count(silver, keys, "transaction_id", "transactions"),
+        group_count_distinct(silver, keys, "user_id", "customers"),
+        group_sum_rounded(silver, keys, "amount", alias="volume"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        same = F.lit(True)
+        for k in keys:
+            same = same & out[k].eqNullSafe(part[k])
+        out = out.join(part, same).select(*[out[c] for c in out.columns], part[part.columns[-1]])
+    return out
+
+
+# Merchant activity as one statement over view ``cleansed_transactions``.
+MERCHANT_ACTIVITY_SQL = """
+SELECT merchant_id, currency, COUNT(transaction_id) AS transactions,
+       COUNT(DISTINCT user_id) AS customers, ROUND(SUM(amount), 2) AS volume
+FROM cleansed_transactions GROUP BY merchant_id, currency
+"""
+
+# The per-user report for the transactions of one hour, over view ``{view}``.
+HOURLY_REPORT_SQL = """
+SELECT user_id, currency, COUNT(transaction_id) AS total_transactions,
+       COUNT(DISTINCT merchant_id) AS unique_merchants_visited, ROUND(SUM(amount), 2) AS total_volume_spent
+FROM {view} GROUP BY user_id, currency
+"""
+
+
+def latest_hour_report(silver: DataFrame) -> DataFrame:
+    """The per-user report for the latest UTC event hour in the table, with that hour."""
+    timed = silver.withColumn("hour_start", utc_hour_start(event_time("timestamp")))
+    latest = timed.agg(F.max("hour_start").alias("latest"))
+    rows = timed.join(F.broadcast(latest), F.col("hour_start") == F.col("latest"))
+    report = sql_over_view(rows, "latest_hour_transactions", HOURLY_REPORT_SQL.format(view="latest_hour_transactions"))
+    return report.join(F.broadcast(latest.withColumnRenamed("latest", "hour_start")))
+
+
 def _volume_order(volume: str) -> list[Column]:
     # Spark orders NaN above every number and Infinity above every finite
     # number, so a plain descending sort ranks them as the reports require.
@@ -215,9 +257,10 @@ def exact_percentiles(
     Ranks are ``ceil(p * n)`` in the ascending list of values. A first pass
     finds approximate bounds just below and above each target rank
     (``percentile_approx`` has rank error at most ``n / accuracy``); a second
-    pass counts the values below the lower bound and sorts only the few
-    values between the bounds. No task ever holds a whole group, however
-    large one currency is.
+    pass counts the rows of each distinct value and searches the ranks in
+    those counts between the bounds. No task ever holds a whole group,
+    however large one currency is or however many rows share one value. A
+    rank that is not found between its bounds raises an error.
     """
     margin = 3.0 / accuracy
     lows = [max(0.0, p - margin) for p in probs]
@@ -246,21 +289,25 @@ def exact_percentiles(
     )
     # One row per (group, percentile): small, but its size is checked
     # before it is broadcast, so a hot group never meets a shuffle join.
-    joined = df.select(group, value).join(checked_broadcast(targets), group)
-    below = joined.groupBy(group, "_p").agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
+    counted = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    joined = counted.join(checked_broadcast(targets), group)
+    below = joined.groupBy(group, "_p").agg(
+        F.sum(F.when(F.col(value) < F.col("_lo"), F.col("_rows")).otherwise(0)).alias("_below")
+    )
     window = joined.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
     w = Window.partitionBy(group, "_p").orderBy(value)
     ranked = (
-        window.withColumn("_pos", F.row_number().over(w))
+        window.withColumn("_upto", F.sum("_rows").over(w))
         .join(below, [group, "_p"])
-        .where(F.col("_pos") + F.col("_below") == F.col("_rank"))
+        .where(F.col("_rank").between(F.col("_below") + F.col("_upto") - F.col("_rows") + 1, F.col("_below") + F.col("_upto")))
     )
-    wide = ranked.groupBy(group, "_n").pivot("_p", list(range(len(probs)))).agg(F.first(value))
+    found = ranked.groupBy(group).pivot("_p", list(range(len(probs)))).agg(F.first(value))
     names = [f"p{int(round(p * 100))}" for p in probs]
-    return wide.select(
+    missed = F.raise_error(F.lit("a percentile lies outside its approximate bounds"))
+    return bounds.join(found, group, "left").select(
         group,
         F.col("_n").alias("finite_rows"),
-        *[F.col(str(i)).alias(n) for i, n in enumerate(names)],
+        *[F.coalesce(F.col(str(i)), missed).alias(n) for i, n in enumerate(names)],
     )
 
 

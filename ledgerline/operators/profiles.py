@@ -92,10 +92,12 @@ def event_time_parse_audit(silver: DataFrame) -> DataFrame:
 def strict_json_object(text) -> F.Column:
     """True for text that is exactly one JSON object: double quotes, nothing after it."""
     col = F.col(text) if isinstance(text, str) else text
-    variant = F.try_parse_json(col)
+    # Read as the only element of a list, so that text after the object is an error or a second element.
+    variant = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
     trimmed = F.regexp_replace(col, r"^\s+|\s+$", "")
     return (
         variant.isNotNull()
+        & F.try_variant_get(variant, "$[1]", "variant").isNull()
         & trimmed.startswith("{")
         & trimmed.endswith("}")
         & F.json_object_keys(col).isNotNull()

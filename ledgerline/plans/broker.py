@@ -40,7 +40,7 @@ def duplicate_transaction_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_heavy_hitter_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = inputs.parsed_messages(spark, tables_dir)
-    return approx.heavy_hitters(parsed, "merchant_id", k=20, epsilon=0.001)
+    return approx.heavy_hitters(parsed, "merchant_id", k=20)
 
 
 def keyed_message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,14 +14,8 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def _input_bytes(df: DataFrame) -> int:
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+    """Size of the files behind a plain scan, as Spark's own listing has it."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def compact(landed: DataFrame, table: str, root: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

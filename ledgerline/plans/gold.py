@@ -26,6 +26,16 @@ def gold_user_risk_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_gold(inputs.clean(spark, tables_dir), path)
 
 
+def merchant_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions, distinct customers and volume per merchant and currency."""
+    return metrics.merchant_activity(inputs.clean(spark, tables_dir))
+
+
+def latest_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-user report for the latest event hour."""
+    return metrics.latest_hour_report(inputs.clean(spark, tables_dir))
+
+
 def gold_top_spenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.gold_top_spenders(metrics.user_risk_metrics(inputs.clean(spark, tables_dir)))
 

@@ -36,6 +36,7 @@ def keyed_message_sink(
     carry ``kafka.bootstrap.servers`` and ``topic``. Offline, messages are
     hash-partitioned by key before writing, so each key's messages land in
     exactly one output file group, as they would in one topic partition.
+    Messages without a key are spread over all partitions.
     """
     options = dict(options or {})
     if format == "kafka":
@@ -44,7 +45,7 @@ def keyed_message_sink(
     if path is None:
         raise ValueError("an offline sink needs a path")
     n = partitions or messages.sparkSession.sparkContext.defaultParallelism
-    laid_out = messages.repartition(n, "key").withColumn(
+    laid_out = messages.repartition(n, F.when(F.col("key").isNull(), F.xxhash64("value")).otherwise(F.xxhash64("key"))).withColumn(
         "partition", F.spark_partition_id()
     )
     laid_out.write.mode("overwrite").format(format).options(**options).save(path)

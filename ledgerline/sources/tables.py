@@ -55,19 +55,37 @@ def parquet_overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] =
 
 
 def publish_report(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a report folder only once the new report is fully computed.
+    """Replace a report folder only once the new report is fully written.
 
     The result is first materialised in the session's reliable checkpoint
-    folder; if computing it fails, the previous report is untouched. The
+    folder and written beside ``path``, and the folders are then switched; if
+    anything fails before that, the previous report is untouched. The
     checkpoint also cuts the lineage, so a report may be refreshed from its
     own previous contents.
     """
     checkpoint_root(df.sparkSession)
     ready = df.checkpoint(eager=True)
-    parquet_overwrite(ready, path)
+    fresh = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+    ready.write.parquet(fresh)
+    _switch_folder(ready.sparkSession, fresh, path.rstrip("/"))
     return ready.sparkSession.read.parquet(path)
 
 
+def _switch_folder(spark: SparkSession, fresh: str, path: str) -> None:
+    """Put a fully written folder in the place of ``path``; the old one is kept beside it."""
+    jvm = spark.sparkContext._jvm
+    new, now = jvm.org.apache.hadoop.fs.Path(fresh), jvm.org.apache.hadoop.fs.Path(path)
+    files = now.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    old = jvm.org.apache.hadoop.fs.Path(f"{path}.old-{uuid.uuid4().hex}")
+    had = files.exists(now)
+    if had and not files.rename(now, old):
+        raise OSError(f"cannot move {path} aside")
+    if not files.rename(new, now):
+        if had:
+            files.rename(old, now)
+        raise OSError(f"cannot publish {path}")
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -116,11 +134,13 @@ def table_replace(
     else:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(
-            f"CREATE TABLE {_quote(name)} ({columns}) USING parquet{parts} LOCATION '{snapshot}'"
-        )
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
+        # Partitions are read off the snapshot's folders: a list kept in the catalog would outlive a switch.
+        listed = spark.conf.get("spark.sql.hive.manageFilesourcePartitions")
+        spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+        try:
+            spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING parquet{parts} LOCATION '{snapshot}'")
+        finally:
+            spark.conf.set("spark.sql.hive.manageFilesourcePartitions", listed)
     return snapshot
 
 

@@ -68,7 +68,7 @@ def test_heavy_hitters_bounded_error(spark):
     values += [f"cold{rng.randint(0, 200_000)}" for _ in range(150_000)]
     rng.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "merchant_id string").repartition(16)
-    out = approx.heavy_hitters(df, "merchant_id", k=20, epsilon=0.001).collect()
+    out = approx.heavy_hitters(df, "merchant_id", k=20).collect()
     exact = {}
     for v in values:
         exact[v] = exact.get(v, 0) + 1
@@ -92,19 +92,14 @@ def test_heavy_hitters_on_messages(spark, sf001):
     assert os.path.isdir(sf001)
 
 
-def test_misra_gries_bound_when_shrinking():
-    import pandas as pd
+def test_every_small_distinct_count_is_exact(spark):
+    rows = spark.range(60_000 * 98).selectExpr("id % 60000 AS g", "concat('m', id) AS merchant")
+    counts = rows.groupBy("g").agg(approx.approx_distinct("merchant").alias("n"))
+    assert counts.where("n <> 98").count() == 0
 
-    rng = random.Random(2)
-    values = [f"h{i}" for i in range(5) for _ in range(400 - 50 * i)] + [f"c{rng.randint(0, 5000)}" for _ in range(6000)]
-    rng.shuffle(values)
-    batches = [pd.DataFrame({"m": values[i:i + 500]}) for i in range(0, len(values), 500)]
-    capacity = 20
-    (summary,) = list(approx.misra_gries(iter(batches), capacity, "m"))
-    assert len(summary) <= capacity
-    exact = pd.Series(values).value_counts()
-    bound = len(values) / (capacity + 1)
-    got = dict(zip(summary["m"], summary["count"]))
-    for name, true in exact.items():
-        est = got.get(name, 0)
-        assert est <= true and true - est <= bound
+
+def test_percentiles_when_most_rows_share_a_value(spark):
+    rows = spark.range(100_000).selectExpr("'USD' AS currency", "CASE WHEN id % 5 < 4 THEN 7.5D ELSE CAST(id AS DOUBLE) END AS amount")
+    (got,) = metrics.exact_amount_percentiles(rows).collect()
+    values = [7.5 if i % 5 < 4 else float(i) for i in range(100_000)]
+    assert [got["p50"], got["p95"], got["p99"]] == [_nearest_rank(values, p) for p in (0.5, 0.95, 0.99)]
