@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions import event_time, is_finite, round_money, utc_date, utc_hour_start
 from ledgerline.functions.event_time import EVENT_TIME_SQL
 from ledgerline.operators.joins import checked_broadcast
-from ledgerline.sources.tables import sql_over_view
 from ledgerline.schemas import ACCEPTED_CURRENCIES, GOLD_COLUMNS
+from ledgerline.sources.tables import sql_over_view
 
 
 def group_count(df: DataFrame, keys: Sequence[str], column: str, alias: str | None = None) -> DataFrame:
@@ -76,7 +76,8 @@ FROM cleansed_transactions GROUP BY merchant_id, currency
 # The per-user report for the transactions of one hour, over view ``{view}``.
 HOURLY_REPORT_SQL = """
 SELECT user_id, currency, COUNT(transaction_id) AS total_transactions,
-       COUNT(DISTINCT merchant_id) AS unique_merchants_visited, ROUND(SUM(amount), 2) AS total_volume_spent
+       COUNT(DISTINCT merchant_id) AS unique_merchants_visited, ROUND(SUM(amount), 2) AS total_volume_spent,
+       MAX(hour_start) AS hour_start
 FROM {view} GROUP BY user_id, currency
 """
 
@@ -86,8 +87,7 @@ def latest_hour_report(silver: DataFrame) -> DataFrame:
     timed = silver.withColumn("hour_start", utc_hour_start(event_time("timestamp")))
     latest = timed.agg(F.max("hour_start").alias("latest"))
     rows = timed.join(F.broadcast(latest), F.col("hour_start") == F.col("latest"))
-    report = sql_over_view(rows, "latest_hour_transactions", HOURLY_REPORT_SQL.format(view="latest_hour_transactions"))
-    return report.join(F.broadcast(latest.withColumnRenamed("latest", "hour_start")))
+    return sql_over_view(rows, "latest_hour_transactions", HOURLY_REPORT_SQL.format(view="latest_hour_transactions"))
 
 
 def _volume_order(volume: str) -> list[Column]:
