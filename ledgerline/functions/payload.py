@@ -28,9 +28,14 @@ def parse_payload(text: Column | str) -> Column:
     Uses ``from_json`` in its default permissive mode: keys match
     case-sensitively, extra keys are ignored, a mistyped field is NULL,
     NaN and Infinity stay, and unreadable text yields all-NULL fields.
+
+    A payload cut just after a key inside a nested object would keep the
+    fields read before the cut. Text that does not end in a brace is
+    therefore first read as a plain map, which is NULL for any cut object.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.from_json(col, TRANSACTION_SCHEMA)
+    cut = ~col.endswith("}") & F.from_json(col, "map<string,string>").isNull()
+    return F.from_json(F.when(~cut, col), TRANSACTION_SCHEMA)
 
 
 def all_fields_null(prefix: str | None = None) -> Column:

@@ -238,3 +238,32 @@ def consumer_lag_by_partition(messages: DataFrame, landed: DataFrame) -> DataFra
         (newest - F.coalesce(landed_offset, F.lit(-1))).alias("offsets_behind"),
         (F.sum("_n").over(running) - F.sum("_n_landed").over(running)).alias("messages_behind"),
     )
+
+
+def landing_differences(messages: DataFrame, landed: DataFrame) -> DataFrame:
+    """Payload texts that landed more or less often than they were sent.
+
+    Both sides are counted per text in one aggregation, so repeats and the
+    NULL payloads are reduced in each task before the shuffle. Messages that
+    are not valid UTF-8 are left out: what their bytes become on landing is
+    up to the reader.
+    """
+    text = F.col("value").cast("string")
+    readable = F.coalesce(F.is_valid_utf8(text), F.lit(True))
+    sent = messages.where(readable).select(text.alias("json_payload"), F.lit(1).alias("_sent"), F.lit(0).alias("_landed"))
+    there = landed.select("json_payload", F.lit(0).alias("_sent"), F.lit(1).alias("_landed"))
+    counts = sent.unionByName(there).groupBy("json_payload").agg(
+        F.sum("_sent").alias("messages"), F.sum("_landed").alias("landed")
+    )
+    return counts.where(F.col("messages") != F.col("landed"))
+
+
+# Landing differences as one statement over views ``txn_messages`` and ``bronze_payloads``.
+LANDING_DIFFERENCES_SQL = """
+WITH c AS (
+  SELECT try(decode(value)) AS json_payload, 1 AS m, 0 AS l FROM txn_messages
+  WHERE value IS NULL OR try(decode(value)) IS NOT NULL
+  UNION ALL SELECT json_payload, 0, 1 FROM bronze_payloads)
+SELECT json_payload, SUM(m)::BIGINT AS messages, SUM(l)::BIGINT AS landed
+FROM c GROUP BY json_payload HAVING SUM(m) <> SUM(l)
+"""

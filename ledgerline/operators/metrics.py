@@ -90,6 +90,28 @@ def latest_hour_report(silver: DataFrame) -> DataFrame:
     return sql_over_view(rows, "latest_hour_transactions", HOURLY_REPORT_SQL.format(view="latest_hour_transactions"))
 
 
+def hourly_risk_metrics(silver: DataFrame) -> DataFrame:
+    """The per-user-and-currency report of every UTC event hour; rows without an event time are left out."""
+    timed = silver.withColumn("hour_start", utc_hour_start(event_time("timestamp"))).where(F.col("hour_start").isNotNull())
+    return (
+        timed.groupBy("hour_start", "user_id", "currency")
+        .agg(
+            F.count("transaction_id").alias("total_transactions"),
+            F.count_distinct("merchant_id").alias("unique_merchants_visited"),
+            round_money(F.sum("amount")).alias("total_volume_spent"),
+        )
+        .select("hour_start", *GOLD_COLUMNS)
+    )
+
+
+# The hourly reports as one statement over view ``cleansed_transactions``.
+HOURLY_RISK_METRICS_SQL = """
+SELECT date_trunc('hour', """ + EVENT_TIME_SQL + """) AS hour_start, user_id, COUNT(transaction_id) AS total_transactions,
+       COUNT(DISTINCT merchant_id) AS unique_merchants_visited, ROUND(SUM(amount), 2) AS total_volume_spent, currency
+FROM cleansed_transactions WHERE """ + EVENT_TIME_SQL + """ IS NOT NULL GROUP BY 1, user_id, currency
+"""
+
+
 def _volume_order(volume: str) -> list[Column]:
     # Spark orders NaN above every number and Infinity above every finite
     # number, so a plain descending sort ranks them as the reports require.

@@ -199,14 +199,19 @@ def accepted_codes(currency_codes: DataFrame, limit: int = 10_000) -> list[str]:
     return sorted(r["code"] for r in rows)
 
 
-def gate_blocking_rows(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Rows that break at least one rule, with the broken rule names in order."""
+def with_broken_rules(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Every row with the names of the rules it breaks, in order, as ``rules``."""
     rules = list(rules if rules is not None else default_rules())
     df = _with_id_copies(df, rules)
     broken = F.array_compact(
         F.array(*[F.when(F.coalesce(r.violates, F.lit(False)), F.lit(r.name)) for r in rules])
     )
-    return df.select(*TRANSACTION_FIELDS, broken.alias("rules")).where(F.size("rules") > 0)
+    return df.select(*TRANSACTION_FIELDS, broken.alias("rules"))
+
+
+def gate_blocking_rows(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Rows that break at least one rule, with the broken rule names in order."""
+    return with_broken_rules(df, rules).where(F.size("rules") > 0)
 
 
 def validate_contract(

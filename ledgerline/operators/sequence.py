@@ -11,9 +11,9 @@ summaries. No task holds more than one block.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,6 +47,44 @@ def consecutive_pairs(
     return within.unionByName(across)
 
 
+def totals_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_micros: str,
+    sums: Mapping[str, str],
+    latest: Mapping[str, str] | None = None,
+    grain: int = 3600 * 1_000_000,
+) -> DataFrame:
+    """For every row, totals over the rows of its key with a strictly earlier time.
+
+    ``sums`` and ``latest`` map result columns to the columns they add up or
+    take the greatest value of; both are NULL without an earlier value. Rows
+    of one key and one ``grain`` of time share a running window, and the
+    grains before it come from one summary row each, so a key with a large
+    share of all rows is split by time.
+    """
+    totals = {name: (F.sum, column) for name, column in sums.items()}
+    totals |= {name: (F.max, column) for name, column in (latest or {}).items()}
+    cut = df.withColumn("_grain", F.call_function("div", F.col(time_micros), F.lit(grain)))
+    inside = Window.partitionBy(*keys, "_grain").orderBy(time_micros).rangeBetween(Window.unboundedPreceding, -1)
+    near = cut.select("*", *[total(column).over(inside).alias(f"_near_{name}") for name, (total, column) in totals.items()])
+    per_grain = cut.groupBy(*keys, "_grain").agg(*[total(column).alias(name) for name, (total, column) in totals.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_grain").rowsBetween(Window.unboundedPreceding, -1)
+    far = per_grain.select(
+        *[F.col(k).alias(f"_far_key_{i}") for i, k in enumerate([*keys, "_grain"])],
+        *[total(name).over(earlier).alias(f"_far_{name}") for name, (total, _) in totals.items()],
+    )
+    same = F.lit(True)
+    for i, k in enumerate([*keys, "_grain"]):
+        same = same & near[k].eqNullSafe(far[f"_far_key_{i}"])
+
+    def combined(name: str) -> Column:
+        a, b = F.col(f"_near_{name}"), F.col(f"_far_{name}")
+        return F.coalesce(a + b, a, b) if name in sums else F.greatest(a, b)
+
+    return near.join(far, same).select(*[near[c] for c in df.columns], *[combined(name).alias(name) for name in totals])
+
+
 def trailing_totals(
     df: DataFrame,
     keys: Sequence[str],

@@ -69,3 +69,8 @@ def scrape_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consumer_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition and broker hour: how far the landed raw table trails the topic."""
     return broker.consumer_lag_by_partition(inputs.messages(spark, tables_dir), inputs.bronze(spark, tables_dir))
+
+
+def topic_landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that never landed in the raw folder, and payloads landed too often."""
+    return broker.landing_differences(inputs.messages(spark, tables_dir), inputs.bronze(spark, tables_dir))

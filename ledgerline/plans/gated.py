@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 import sys
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
+from ledgerline.operators.cleanse import silver_from_messages
 from ledgerline.plans import inputs
 from ledgerline.plans.gold import write_gold
 from ledgerline.plans.silver import SilverBuild, build_silver_table
+from ledgerline.schemas import TRANSACTION_FIELDS
 from ledgerline.session import run_folder, run_table_name
+from ledgerline.sources import parquet_overwrite, publish_report, table_replace, table_scan
+
+CHECKED_ROWS = (
+    "transaction_id string, user_id string, amount double, currency string, "
+    "merchant_id string, timestamp string, ip_address string, rules array<string>"
+)
 
 
 @dataclass
@@ -57,6 +67,42 @@ def gated_hourly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.report
 
 
+@dataclass
+class QuarantiningRun:
+    """Where one quarantining run put its published rows, set-aside rows and report."""
+
+    table: str
+    set_aside: str
+    report: str
+
+
+def quarantining_pipeline(spark: SparkSession, parsed_messages: DataFrame, table: str, root: str) -> QuarantiningRun:
+    """Publish the clean rows that pass every gate rule and set the others aside.
+
+    The checked rows are written once, split by outcome, so the published
+    table, the set-aside rows and the report all come from the same rows.
+    Nothing is repaired, and no other copy replaces a row that was set aside.
+    The set-aside rows are safe in their folder before the table is replaced.
+    """
+    checked_rows = quality.with_broken_rules(silver_from_messages(parsed_messages))
+    checked = f"{root}/checked-{uuid.uuid4().hex}"
+    parquet_overwrite(checked_rows.withColumn("passed", F.size("rules") == 0), checked, ("passed",))
+    rows = spark.read.schema(f"{CHECKED_ROWS}, passed boolean").parquet(checked)
+    run = QuarantiningRun(table, f"{root}/set_aside", f"{root}/user_risk_metrics")
+    publish_report(rows.where(~F.col("passed")).drop("passed"), run.set_aside)
+    table_replace(rows.where("passed").select(*TRANSACTION_FIELDS), table, f"{root}/published")
+    write_gold(table_scan(spark, table), run.report)
+    return run
+
+
+def quarantining_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run from topic to report that one bad row cannot block; returns the published table."""
+    run = quarantining_pipeline(
+        spark, inputs.parsed_messages(spark, tables_dir), run_table_name("silver"), run_folder(spark, "quarantining")
+    )
+    return table_scan(spark, run.table)
+
+
 def main(argv: list[str] | None = None) -> int:
     """Scheduler entry point: exit status 1 when the gate fails."""
     import argparse

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from ledgerline.operators import approx, metrics
 from ledgerline.operators.cleanse import silver_cleanse
 from ledgerline.operators.joins import checked_broadcast
 from ledgerline.plans import inputs
-from ledgerline.plans.silver import merge_clean
+from ledgerline.plans.silver import merge_clean, write_by_event_date
 from ledgerline.schemas import GOLD_COLUMNS
-from ledgerline.session import run_folder
+from ledgerline.session import run_folder, run_table_name
 from ledgerline.sources import publish_report
 
 
@@ -31,6 +33,24 @@ def merchant_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.merchant_activity(inputs.clean(spark, tables_dir))
 
 
+def report_for_hour(dated: DataFrame, hour: datetime) -> DataFrame:
+    """The report of the UTC hour starting at ``hour``, reading only that day's files.
+
+    ``dated`` is the clean table partitioned by ``event_date``; ``hour``
+    without a time zone is taken as UTC.
+    """
+    start = hour.replace(tzinfo=hour.tzinfo or timezone.utc).astimezone(timezone.utc)
+    day = dated.where(F.col("event_date") == F.lit(start.date()))
+    return metrics.hourly_risk_metrics(day).where(F.col("hour_start") == F.timestamp_seconds(F.lit(int(start.timestamp()))))
+
+
+def gold_hourly_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event hour's per-user report, from the clean table partitioned by event date."""
+    root = run_folder(spark, "gold_hourly")
+    dated = write_by_event_date(inputs.clean(spark, tables_dir), run_table_name("silver_by_date"), root)
+    return metrics.hourly_risk_metrics(dated)
+
+
 def latest_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-user report for the latest event hour."""
     return metrics.latest_hour_report(inputs.clean(spark, tables_dir))

@@ -198,17 +198,21 @@ def with_event_date(silver: DataFrame) -> DataFrame:
     return silver.withColumn("event_date", utc_date(event_time("timestamp")))
 
 
-def silver_by_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite the clean table partitioned by event date.
+def write_by_event_date(silver: DataFrame, table: str, root: str) -> DataFrame:
+    """Replace ``table`` with the clean rows partitioned by event date, and read it back.
 
-    Rows are sorted by date within each task before writing, so a task
-    keeps one file open at a time; no shuffle by date is needed, which
-    would put a whole busy day into one task.
+    The rebalancing shuffle brings a day's rows together, so that a day gets
+    few files, and splits busy days over several tasks.
     """
-    dated = with_event_date(inputs.clean(spark, tables_dir)).sortWithinPartitions("event_date")
-    table = run_table_name("silver_by_date")
-    table_replace(dated, table, run_folder(spark, "silver_by_date"), partition_by=("event_date",))
-    return table_scan(spark, table).select(*TRANSACTION_FIELDS, "event_date")
+    dated = with_event_date(silver).hint("rebalance", "event_date")
+    table_replace(dated, table, root, partition_by=("event_date",))
+    return table_scan(silver.sparkSession, table).select(*TRANSACTION_FIELDS, "event_date")
+
+
+def silver_by_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the clean table partitioned by event date."""
+    root = run_folder(spark, "silver_by_date")
+    return write_by_event_date(inputs.clean(spark, tables_dir), run_table_name("silver_by_date"), root)
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
