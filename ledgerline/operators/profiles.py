@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import event_time, is_blank
 from ledgerline.operators.cleanse import passes_silver_filters
 from ledgerline.operators.joins import scalar
+from ledgerline.operators.quality import with_accepted_currency
 from ledgerline.schemas import PAYLOAD_FIELDS, TRANSACTION_FIELDS
 
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -22,17 +21,18 @@ def normalize_code(col):
     return F.translate(trimmed, _LOWER, _UPPER)
 
 
-def currency_code_profile(parsed: DataFrame, accepted: Sequence[str]) -> DataFrame:
+def currency_code_profile(parsed: DataFrame, currency_codes: DataFrame) -> DataFrame:
     """Each raw currency spelling: rows, accepted or not, and after normalising."""
-    accepted = list(accepted)
     counts = parsed.groupBy("currency").agg(F.count(F.lit(1)).alias("rows"))
-    normalized = normalize_code(F.col("currency"))
-    return counts.select(
+    counts = counts.withColumn("normalized", normalize_code(F.col("currency")))
+    marked = with_accepted_currency(counts, currency_codes, "currency", "_accepted")
+    marked = with_accepted_currency(marked, currency_codes, "normalized", "_normalized_accepted")
+    return marked.select(
         "currency",
         "rows",
-        F.when(F.col("currency").isNotNull(), F.col("currency").isin(accepted)).alias("accepted"),
-        normalized.alias("normalized"),
-        F.when(normalized.isNotNull(), normalized.isin(accepted)).alias("normalized_accepted"),
+        F.when(F.col("currency").isNotNull(), F.col("_accepted")).alias("accepted"),
+        "normalized",
+        F.when(F.col("normalized").isNotNull(), F.col("_normalized_accepted")).alias("normalized_accepted"),
     )
 
 

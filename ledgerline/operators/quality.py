@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import event_time, is_blank, is_finite
 from ledgerline.functions.event_time import EVENT_TIME_SQL
+from ledgerline.operators.joins import checked_broadcast
 from ledgerline.schemas import ACCEPTED_CURRENCIES, GATE_REPORT_SCHEMA, TRANSACTION_FIELDS
 from ledgerline.sources.tables import table_scan
 
@@ -47,9 +48,13 @@ def check_amount_positive(column: str = "amount") -> Rule:
     return Rule("amount_positive", F.col(column) <= 0)
 
 
-def check_currency_allowed(column: str = "currency", allowed: Sequence[str] = ACCEPTED_CURRENCIES) -> Rule:
-    """Rows whose currency is not exactly one of ``allowed`` (NULL not counted)."""
-    return Rule("currency_allowed", ~F.col(column).isin(list(allowed)))
+def check_currency_allowed(column: str = "currency", allowed: Sequence[str] | Column = ACCEPTED_CURRENCIES) -> Rule:
+    """Rows whose currency is not exactly one of ``allowed`` (NULL not counted).
+
+    ``allowed`` may also be a boolean column, as ``with_accepted_currency`` adds it.
+    """
+    accepted = allowed if isinstance(allowed, Column) else F.col(column).isin(list(allowed))
+    return Rule("currency_allowed", F.col(column).isNotNull() & ~accepted)
 
 
 def check_id_not_null(column: str = "transaction_id") -> Rule:
@@ -57,7 +62,7 @@ def check_id_not_null(column: str = "transaction_id") -> Rule:
     return Rule("transaction_id_not_null", F.col(column).isNull())
 
 
-def default_rules(allowed: Sequence[str] = ACCEPTED_CURRENCIES) -> list[Rule]:
+def default_rules(allowed: Sequence[str] | Column = ACCEPTED_CURRENCIES) -> list[Rule]:
     """The three rules that guard the reports."""
     return [check_amount_positive(), check_currency_allowed(allowed=allowed), check_id_not_null()]
 
@@ -92,7 +97,7 @@ def check_id_repeated(column: str = "transaction_id") -> Rule:
     return Rule(REPEATED_ID_RULE, F.col("_id_copies") > 1)
 
 
-def extended_rules(allowed: Sequence[str] = ACCEPTED_CURRENCIES) -> list[Rule]:
+def extended_rules(allowed: Sequence[str] | Column = ACCEPTED_CURRENCIES) -> list[Rule]:
     """The default rules followed by the further checks a caller may add."""
     return default_rules(allowed) + [
         check_id_blank(),
@@ -186,17 +191,14 @@ def enforce(report: DataFrame) -> DataFrame:
     return report
 
 
-def accepted_codes(currency_codes: DataFrame, limit: int = 10_000) -> list[str]:
-    """Codes flagged accepted in a currency reference list.
-
-    The list is a small dimension; its size is checked before it is
-    brought to the driver and used as a literal set.
-    """
-    accepted = currency_codes.where(F.col("accepted")).select("code").distinct()
-    rows = accepted.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} accepted currency codes")
-    return sorted(r["code"] for r in rows)
+def with_accepted_currency(
+    df: DataFrame, currency_codes: DataFrame, column: str = "currency", into: str = "currency_accepted"
+) -> DataFrame:
+    """Add whether ``column`` is exactly a code that the reference list accepts (false for NULL)."""
+    codes = currency_codes.where(F.col("accepted") & F.col("code").isNotNull())
+    codes = checked_broadcast(codes.select(F.col("code").alias("_code")).distinct())
+    marked = df.join(codes, F.col(column) == F.col("_code"), "left")
+    return marked.withColumn(into, F.col("_code").isNotNull()).drop("_code")
 
 
 def with_broken_rules(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.cleanse import parse_bronze, parse_messages
-from ledgerline.operators.quality import accepted_codes
 from ledgerline.sources import load_table
 
 
@@ -25,8 +24,8 @@ def counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "counter_samples")
 
 
-def currencies(spark: SparkSession, tables_dir: str) -> list[str]:
-    return accepted_codes(load_table(spark, tables_dir, "currency_codes"))
+def currency_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_table(spark, tables_dir, "currency_codes")
 
 
 def parsed_messages(spark: SparkSession, tables_dir: str, keep_value: bool = False) -> DataFrame:

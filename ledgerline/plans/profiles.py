@@ -9,7 +9,7 @@ from ledgerline.plans import inputs
 
 
 def currency_code_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.currency_code_profile(inputs.parsed_bronze(spark, tables_dir), inputs.currencies(spark, tables_dir))
+    return profiles.currency_code_profile(inputs.parsed_bronze(spark, tables_dir), inputs.currency_codes(spark, tables_dir))
 
 
 def silver_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
 from ledgerline.plans import inputs
 from ledgerline.schemas import ACCEPTED_CURRENCIES
-from ledgerline.sources import TableMissing
+from ledgerline.sources import TableMissing, table_scan
 
 
 def quality_gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,8 +20,8 @@ def quality_gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extended_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gate with the further rules, accepted codes read from the code list."""
-    allowed = inputs.currencies(spark, tables_dir)
-    return quality.quality_gate(inputs.clean(spark, tables_dir), quality.extended_rules(allowed))
+    marked = quality.with_accepted_currency(inputs.clean(spark, tables_dir), inputs.currency_codes(spark, tables_dir))
+    return quality.quality_gate(marked, quality.extended_rules(F.col("currency_accepted")))
 
 
 def gate_blocking_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,10 +52,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--codes", help="currency code list (Parquet) whose accepted codes the gate allows")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
-    allowed = quality.accepted_codes(spark.read.parquet(args.codes)) if args.codes else ACCEPTED_CURRENCIES
+    allowed = F.col("currency_accepted") if args.codes else ACCEPTED_CURRENCIES
     rules = quality.extended_rules(allowed) if args.extended else quality.default_rules(allowed)
     try:
-        report = quality.run_gate_on_table(spark, args.table, rules)
+        table = table_scan(spark, args.table)
+        if args.codes:
+            table = quality.with_accepted_currency(table, spark.read.parquet(args.codes))
+        report = quality.quality_gate(table, rules)
     except TableMissing as exc:
         print(f"table missing: {exc}", file=sys.stderr)
         return 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,3 +51,36 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 AVAILABLE_NOW = {"availableNow": True}
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, not in executor memory.
+
+    For state that grows with the stream, such as every id ever seen.
+    """
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _DISK_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
+def write_batch(rows: DataFrame, output: str, batch_id: int) -> None:
+    """Write one micro-batch to its own folder, once.
+
+    A batch that is retried after its folder was completed leaves the files
+    alone, since a stream that follows the folder may have read them. Its
+    rows are still computed, because that is what updates the query's state.
+    """
+    folder = f"{output}/batch={batch_id}"
+    spark = rows.sparkSession
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    if done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        rows.write.format("noop").mode("overwrite").save()
+    else:
+        rows.write.mode("overwrite").parquet(folder)

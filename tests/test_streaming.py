@@ -174,3 +174,50 @@ def test_empty_topic_gives_empty_results(spark):
     assert landed.count() == 0 and landed.columns == ["json_payload"]
     report = live.running_gold(_stream(spark, topic), f"{root}/gold")
     assert report.count() == 0
+
+
+def test_live_report_follows_each_segment(spark):
+    root = run_folder(spark, "test_live_gold")
+    topic = f"{root}/topic"
+    _write_segment(spark, topic, 0, [_msg(0, 0, 1, "a", 1.0, user="u1"), _msg(0, 1, 2, "b", 2.0, user="u2")])
+    queries = live.live_gold(_stream(spark, topic), root)
+
+    def report():
+        for query in queries:
+            query.processAllAvailable()
+        return {r["user_id"]: (r["total_transactions"], r["total_volume_spent"]) for r in live.current_gold(spark, root).collect()}
+
+    try:
+        assert report() == {"u1": (1, 1.0), "u2": (1, 2.0)}
+        _write_segment(spark, topic, 1, [_msg(0, 2, 3, "c", 4.0, user="u1"), _msg(0, 3, 4, "a", 8.0, user="u1")])
+        assert report() == {"u1": (2, 5.0), "u2": (1, 2.0)}
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_consumer_lag_of_odd_reports(spark):
+    # Made-up progress reports: a missing partition, no text, text that is no offset object.
+    rows = [
+        (1, "r", '{"t":{"0":5,"1":7}}', '{"t":{"0":9}}'),
+        (2, "r", '{"t":{"0":6}}', None),
+        (3, "r", '{"t":{"0":', "[]"),
+        (4, "r", '{"t":null}', "{}"),
+    ]
+    reports = spark.createDataFrame(rows, "batch_id bigint, run_id string, end_offset string, latest_offset string")
+    lag = live.consumer_lag_stream(reports.withColumn("reported_at", F.current_timestamp()))
+    got = sorted(tuple(r) for r in lag.select("batch_id", "partition", "end_offset", "latest_offset", "offsets_behind").collect())
+    assert got == [(1, 0, 5, 9, 4), (1, 1, 7, None, None), (2, 0, 6, None, None)]
+
+
+def test_consumer_lag_names_every_partition(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    expected = set()
+    for r in spark.read.parquet(os.path.join(tables, "landing_progress.parquet")).collect():
+        end, latest = (json.loads(t) if t else {} for t in (r["end_offset"], r["latest_offset"]))
+        for topic in {*end, *latest}:
+            for p in {*end.get(topic, {}), *latest.get(topic, {})}:
+                expected.add((r["run_id"], r["batch_id"], topic, int(p), end.get(topic, {}).get(p), latest.get(topic, {}).get(p)))
+    lag = live.stream_consumer_lag_live(spark, tables)
+    got = lag.select("run_id", "batch_id", "topic", "partition", "end_offset", "latest_offset").collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
