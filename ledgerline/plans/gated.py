@@ -16,7 +16,7 @@ from ledgerline.plans.gold import write_gold
 from ledgerline.plans.silver import SilverBuild, build_silver_table
 from ledgerline.schemas import TRANSACTION_FIELDS
 from ledgerline.session import run_folder, run_table_name
-from ledgerline.sources import parquet_overwrite, publish_report, table_replace, table_scan
+from ledgerline.sources import parquet_overwrite, publish_report, snapshot_scan, table_replace, table_scan
 
 CHECKED_ROWS = (
     "transaction_id string, user_id string, amount double, currency string, "
@@ -41,16 +41,17 @@ def gated_pipeline(
     silver_root: str,
     gold_path: str,
     rules: list[quality.Rule] | None = None,
+    provider: str = "parquet",
 ) -> GatedRun:
     """Rebuild the clean table, check the snapshot just written, then maybe publish Gold.
 
-    The gate reads the snapshot folder this run wrote, not whatever the
+    The gate reads the very snapshot this run wrote, not whatever the
     table name points at later, and Gold is computed from that same
     snapshot. On a failed gate the report folder is left untouched. A
     failure while building the clean table propagates before any check.
     """
-    build = build_silver_table(spark, bronze, silver_table, silver_root)
-    snapshot = spark.read.parquet(build.snapshot)
+    build = build_silver_table(spark, bronze, silver_table, silver_root, provider)
+    snapshot = snapshot_scan(spark, silver_table, build.snapshot, provider)
     report = quality.quality_gate(snapshot, rules)
     passed = all(r["passed"] for r in report.collect())
     if passed:
@@ -112,9 +113,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--silver-table", required=True)
     parser.add_argument("--silver-root", required=True, help="folder for clean-table snapshots")
     parser.add_argument("--gold", required=True, help="report folder")
+    parser.add_argument("--provider", default="parquet", choices=["parquet", "iceberg", "delta"])
     args = parser.parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
-    run = gated_pipeline(spark, spark.read.parquet(args.bronze), args.silver_table, args.silver_root, args.gold)
+    run = gated_pipeline(
+        spark, spark.read.parquet(args.bronze), args.silver_table, args.silver_root, args.gold, provider=args.provider
+    )
     run.report.show(truncate=False)
     if not run.passed:
         print("quality gate failed; report not published", file=sys.stderr)

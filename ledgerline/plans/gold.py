@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import approx, metrics
-from ledgerline.operators.cleanse import silver_cleanse
 from ledgerline.operators.joins import checked_broadcast
 from ledgerline.plans import inputs
-from ledgerline.plans.silver import merge_clean, write_by_event_date
+from ledgerline.plans.silver import cleansed_batch, merge_clean, write_by_event_date
 from ledgerline.schemas import GOLD_COLUMNS
 from ledgerline.session import run_folder, run_table_name
 from ledgerline.sources import publish_report
@@ -146,7 +145,7 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = inputs.clean(spark, tables_dir)
     path = f"{run_folder(spark, 'gold_refresh')}/user_risk_metrics"
     report = write_gold(current, path)
-    batch_clean = silver_cleanse(inputs.bronze(spark, tables_dir))
+    batch_clean = cleansed_batch(inputs.bronze(spark, tables_dir))
     return publish_report(refresh_gold(report, current, batch_clean), path)
 
 

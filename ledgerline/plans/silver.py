@@ -12,8 +12,8 @@ from ledgerline.functions import all_fields_null, event_time, utc_date
 from ledgerline.operators import cleanse
 from ledgerline.plans import inputs
 from ledgerline.schemas import PAYLOAD_FIELDS, TRANSACTION_FIELDS
-from ledgerline.session import run_folder, run_table_name
-from ledgerline.sources import parquet_overwrite, table_replace, table_scan
+from ledgerline.session import checkpoint_root, run_folder, run_table_name
+from ledgerline.sources import parquet_overwrite, table_replace, table_scan, table_upsert
 
 log = logging.getLogger("ledgerline.silver")
 
@@ -30,7 +30,9 @@ class SilverBuild:
     retained: int
 
 
-def build_silver_table(spark: SparkSession, bronze: DataFrame, table: str, root: str) -> SilverBuild:
+def build_silver_table(
+    spark: SparkSession, bronze: DataFrame, table: str, root: str, provider: str = "parquet"
+) -> SilverBuild:
     """Cleanse ``bronze`` and replace ``table`` with the result, counting every stage.
 
     The counts are collected with ``observe`` during the single write, so
@@ -48,7 +50,7 @@ def build_silver_table(spark: SparkSession, bronze: DataFrame, table: str, root:
     kept = cleanse.filter_currency_present(cleanse.filter_positive_amount(unique)).observe(
         kept_obs, F.count(F.lit(1)).alias("retained")
     )
-    snapshot = table_replace(kept, table, root)
+    snapshot = table_replace(kept, table, root, provider)
     build = SilverBuild(
         table=table,
         snapshot=snapshot,
@@ -171,15 +173,26 @@ def merge_clean(current: DataFrame, batch_clean: DataFrame) -> DataFrame:
     return batch_clean.select(*TRANSACTION_FIELDS).unionByName(untouched.select(*TRANSACTION_FIELDS))
 
 
-def merge_into_table(current: DataFrame, batch_bronze: DataFrame, table: str, root: str) -> DataFrame:
-    """Merge a raw batch into ``table`` and commit it as a new snapshot.
+def cleansed_batch(batch_bronze: DataFrame) -> DataFrame:
+    """A raw batch cleansed once and stored, for jobs that use it several times."""
+    checkpoint_root(batch_bronze.sparkSession)
+    return cleanse.silver_cleanse(batch_bronze).checkpoint()
 
-    The merged rows are written to a new snapshot first; the table is
-    pointed at it only after the write succeeded, so a failed merge leaves
-    the table as it was.
+
+def merge_into_table(
+    current: DataFrame, batch_bronze: DataFrame, table: str, root: str, provider: str = "parquet"
+) -> DataFrame:
+    """Merge a raw batch into ``table`` in one commit; a failed merge leaves the table as it was.
+
+    Iceberg and Delta tables take the batch by ``MERGE INTO`` and rewrite only
+    the files it touches. For Parquet, ``current`` and the batch are written
+    together as a new snapshot, and the table is then pointed at it.
     """
-    merged = merge_clean(current, cleanse.silver_cleanse(batch_bronze))
-    table_replace(merged, table, root)
+    batch = cleansed_batch(batch_bronze)
+    if provider == "parquet":
+        table_replace(merge_clean(current, batch), table, root)
+    else:
+        table_upsert(batch.select(*TRANSACTION_FIELDS), table, "transaction_id")
     return table_scan(current.sparkSession, table)
 
 
@@ -248,9 +261,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--bronze", required=True, help="raw landing folder, read by its root")
     parser.add_argument("--table", required=True, help="catalog table to replace")
     parser.add_argument("--root", required=True, help="folder for the table's snapshots")
+    parser.add_argument("--provider", default="parquet", choices=["parquet", "iceberg", "delta"])
     args = parser.parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
-    build_silver_table(spark, spark.read.parquet(args.bronze), args.table, args.root)
+    build_silver_table(spark, spark.read.parquet(args.bronze), args.table, args.root, args.provider)
     return 0
 
 

@@ -8,10 +8,12 @@ from ledgerline.sources.tables import (
     parquet_overwrite,
     parquet_scan,
     publish_report,
+    snapshot_scan,
     sql_over_view,
     table_location,
     table_replace,
     table_scan,
+    table_upsert,
 )
 
 __all__ = [
@@ -22,10 +24,12 @@ __all__ = [
     "parquet_overwrite",
     "parquet_scan",
     "publish_report",
+    "snapshot_scan",
     "sql_over_view",
     "stream_append_sink",
     "stream_source",
     "table_location",
     "table_replace",
     "table_scan",
+    "table_upsert",
 ]

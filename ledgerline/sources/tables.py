@@ -103,6 +103,31 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise TableMissing(name)
 
 
+def _newest_version(spark: SparkSession, name: str, provider: str) -> str:
+    """The version an Iceberg or Delta table is at."""
+    if provider == "delta":
+        return str(spark.sql(f"DESCRIBE HISTORY {_quote(name)} LIMIT 1").first()["version"])
+    newest = spark.table(f"{name}.snapshots").orderBy("committed_at", ascending=False)
+    return str(newest.first()["snapshot_id"])
+
+
+def snapshot_scan(spark: SparkSession, name: str, snapshot: str, provider: str = "parquet") -> DataFrame:
+    """Read exactly the snapshot that a write returned, whatever the table holds by now."""
+    if provider == "parquet":
+        return spark.read.parquet(snapshot)
+    version = "versionAsOf" if provider == "delta" else "snapshot-id"
+    return spark.read.option(version, snapshot).table(name)
+
+
+def table_upsert(rows: DataFrame, name: str, key: str) -> None:
+    """Merge rows into an Iceberg or Delta table by ``key``, in one commit; NULL keys match each other."""
+    rows.createOrReplaceTempView("rows_to_merge")
+    rows.sparkSession.sql(
+        f"MERGE INTO {_quote(name)} AS kept USING rows_to_merge AS fresh ON kept.{key} <=> fresh.{key} "
+        "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+    )
+
+
 def table_replace(
     df: DataFrame,
     name: str,
@@ -112,8 +137,8 @@ def table_replace(
 ) -> str:
     """Create or wholly replace catalog table ``name`` with ``df``.
 
-    Returns the location of the snapshot that was written. For Parquet,
-    ``root`` is the folder under which snapshot folders are created.
+    Returns the snapshot that was written, for ``snapshot_scan``. For
+    Parquet, ``root`` is the folder under which snapshot folders are created.
     """
     spark = df.sparkSession
     if provider in ("iceberg", "delta"):
@@ -123,7 +148,7 @@ def table_replace(
 
             writer = writer.partitionedBy(*[F.col(c) for c in partition_by])
         writer.createOrReplace()
-        return table_location(spark, name)
+        return _newest_version(spark, name, provider)
     if root is None:
         raise ValueError("a Parquet table needs a root folder for its snapshots")
     snapshot = f"{root.rstrip('/')}/{name.replace('.', '/')}/snapshot-{uuid.uuid4().hex}"
