@@ -10,8 +10,7 @@ can be told from their fingerprints alone.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -63,13 +62,12 @@ class PrefixHashes:
         return _reduced((self._prefix[end] + _PRIME - self._prefix[start]) * self._inverse[start])
 
 
-def common_openings(data: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+def common_openings(tables: list[PrefixHashes], a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
     """Length in bytes of the longest common opening of the texts at ``a`` and ``b``.
 
     ``most`` is the shorter length of each pair. The search halves the range
-    of lengths for all pairs at once; two independent hashes must agree.
+    of lengths for all pairs at once; the hashes of all ``tables`` must agree.
     """
-    tables = [PrefixHashes(data, base) for base in _BASES]
     low, high = np.zeros_like(most), most.copy()
     while (low < high).any():
         middle = (low + high + 1) // 2
@@ -80,7 +78,7 @@ def common_openings(data: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.nda
     return low
 
 
-def fingerprints(data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], list[frozenset[int]]]:
+def fingerprints(tables: list[PrefixHashes], offsets: np.ndarray) -> tuple[list[str], list[frozenset[int]]]:
     """The fingerprint of each text, and the set of span hashes that it holds.
 
     A fingerprint is a hash of the whole text and its length, then the
@@ -89,8 +87,7 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], list
     """
     start, end = offsets[:-1], offsets[1:]
     size = end - start
-    first = PrefixHashes(data)
-    whole = [first.spans(start, end), PrefixHashes(data, _BASES[1]).spans(start, end)]
+    whole = [table.spans(start, end) for table in tables]
     count = np.where(size > 0, np.maximum(size - SPAN + 1, 1), 0)
     # Enough of the smallest hashes in all likelihood; texts that repeat themselves are looked at in full.
     limit = np.minimum(4 * SKETCH / np.maximum(count, 1), 1.0) * 2.0**32
@@ -99,7 +96,7 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], list
         n = count[rows]
         row = np.repeat(np.arange(len(rows)), n)
         at = np.arange(n.sum()) + np.repeat(start[rows] - (np.cumsum(n) - n), n)
-        value = mix(first.spans(at, np.minimum(at + SPAN, end[rows][row]))) >> np.uint64(32)
+        value = mix(tables[0].spans(at, np.minimum(at + SPAN, end[rows][row]))) >> np.uint64(32)
         low = value < limit[row]
         row, value = row[low], value[low]
         order = np.lexsort((value, row))
@@ -130,91 +127,44 @@ def likeness(a: frozenset[int], b: frozenset[int]) -> float:
     return 2 * both / (1 + both)
 
 
-_RESULT = (
-    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-    "near_edited double, near_next double, common_bytes long"
-)
-
-
-def edit_fingerprints(documents: DataFrame, parts: int | None = None) -> DataFrame:
-    """Compare each document with an edited copy and with the next document.
+def add_fingerprints(rows: DataFrame, text: str = "text", others: Sequence[str] = ()) -> DataFrame:
+    """Put fingerprints in place of the texts of each row, and compare them.
 
-    The edit replaces the last quarter of the text (rounded down, in code
-    points) by as many opening code points of the next document, or all it
-    has. The next document follows in order of ``doc_id`` (equal ids: of
-    text); after the last comes the first. A NULL text reads as empty, and
-    rows without an id are left out.
-
-    Documents are dealt once into ``parts`` ranges of ids (by default the
-    session's number of shuffle partitions) and streamed in order; the
-    first document of each range is also sent to the end of the one before.
-    ``common_bytes`` is the length of the opening that text and edit share.
+    ``fingerprint`` is that of the column ``text``. Each column ``c`` of
+    ``others`` gives ``c_fingerprint``, ``c_likeness`` (the estimated share of
+    spans that both texts have in common, 0 to 1) and ``c_common`` (bytes of
+    the opening they share). Equal texts have equal fingerprints, and a NULL
+    text reads as empty. Other columns are kept; those with a name that the
+    result needs are replaced.
     """
-    spark = documents.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = documents.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    shares = [k / parts for k in range(parts)]
-    found = rows.agg(F.min("doc_id").alias("least"), F.percentile_approx("doc_id", shares, 10_000).alias("bounds")).first()
-    bounds = np.array(sorted({found["least"], *(found["bounds"] or [])} - {None}), np.int64)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            part = np.searchsorted(bounds, ids, side="right") - 1
-            names = ["part", "ahead", "doc_id", "text"]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(np.zeros(len(ids), bool)), *batch.columns], names)
-            first = np.flatnonzero(bounds[part] == ids)
-            if len(first):
-                before = (part[first] - 1) % len(bounds)
-                peek = batch.take(pa.array(first))
-                yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(np.ones(len(first), bool)), *peek.columns], names)
-
-    dealt = rows.mapInArrow(deal, "part long, ahead boolean, doc_id long, text string")
-    ordered = dealt.repartition(parts, "part").sortWithinPartitions("part", "ahead", "doc_id", "text")
+    names = [text, *others]
+    added = ["fingerprint", *(f"{c}_{what}" for c in others for what in ("fingerprint", "likeness", "common"))]
+    kept = [c for c in rows.columns if c not in names and c not in added]
+    types = {"likeness": "double", "common": "long"}
+    results = [F.lit(None).cast(types.get(c.rpartition("_")[2], "string")).alias(c) for c in added]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
         for batch in batches:
-            for piece in slices(batch):
-                if held is not None:
-                    piece = pa.Table.from_batches([held, piece]).combine_chunks().to_batches()[0]
-                held = piece.slice(piece.num_rows - 1)
-                if piece.num_rows > 1:
-                    yield from _compared(piece)
-
-    return ordered.mapInArrow(compare, _RESULT)
-
-
-def _compared(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Results for all rows of an ordered run but its last, which is the next one's first."""
-    part, ahead = piece.column("part").to_numpy(), piece.column("ahead").to_numpy(zero_copy_only=False)
-    own = np.flatnonzero(~ahead[:-1] & (part[1:] == part[:-1]))
-    if not len(own):
-        return
-    texts = piece.column("text").to_pylist()
-    edited = []
-    for k in own.tolist():
-        cut = len(texts[k]) // 4
-        edited.append(texts[k][: len(texts[k]) - cut] + texts[k + 1][:cut])
-    data, offsets = utf8(piece.column("text"))
-    names, sketches = fingerprints(data, offsets)
-    changed = pa.array(edited, pa.string())
-    new_data, new_offsets = utf8(changed)
-    new_names, new_sketches = fingerprints(new_data, new_offsets)
-    shorter = np.minimum(np.diff(offsets)[own], np.diff(new_offsets))
-    common = common_openings(np.concatenate([data, new_data]), offsets[own], new_offsets[:-1] + len(data), shorter)
-    yield pa.RecordBatch.from_arrays(
-        [
-            piece.column("doc_id").take(pa.array(own)),
-            pa.array([len(texts[k]) for k in own.tolist()], pa.int64()),
-            pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited]),
-            pa.array([names[k] for k in own.tolist()]),
-            pa.array(new_names),
-            pa.array([likeness(sketches[k], s) for k, s in zip(own.tolist(), new_sketches)]),
-            pa.array([likeness(sketches[k], sketches[k + 1]) for k in own.tolist()]),
-            pa.array(common),
-        ],
-        ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "common_bytes"],
-    )
+            for part in slices(batch, text):
+                found = _compared([part.column(c) for c in names])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *found], [*kept, *added])
+
+    return rows.select(*kept, *names).mapInArrow(compare, rows.select(*kept, *results).schema)
+
+
+def _compared(columns: list[pa.Array]) -> list[pa.Array]:
+    """The fingerprints of the first column, then those of each other column and how it compares."""
+    coded = pa.concat_arrays([c.cast(pa.large_string()).fill_null("") for c in columns]).dictionary_encode()
+    data, offsets = utf8(coded.dictionary)
+    tables = [PrefixHashes(data, base) for base in _BASES]
+    names, sketches = fingerprints(tables, offsets)
+    own, *others = coded.indices.to_numpy().reshape(len(columns), -1)
+    size = np.diff(offsets)
+    found = [pa.array([names[k] for k in own], pa.string())]
+    for other in others:
+        found += [
+            pa.array([names[k] for k in other], pa.string()),
+            pa.array([likeness(sketches[a], sketches[b]) for a, b in zip(own, other)], pa.float64()),
+            pa.array(common_openings(tables, offsets[own], offsets[other], np.minimum(size[own], size[other]))),
+        ]
+    return found

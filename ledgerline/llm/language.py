@@ -128,16 +128,24 @@ class ContextTrees:
 def fit_languages(documents: DataFrame, max_texts: int = 2_000) -> ContextTrees | None:
     """Learn context trees from ``text`` and ``lang``.
 
-    Each language learns from at most ``max_texts`` whole texts, those whose
-    ids hash lowest; rows with a NULL in either column are skipped. Returns
-    None if nothing is left to learn from.
+    Each language learns from at most ``max_texts`` whole texts. Its ids are
+    dealt into parts of about 50 chosen texts, so that no task ranks a whole
+    language, and those that hash lowest in each part are chosen. Rows with a
+    NULL in either column are skipped. Returns None if nothing is left to
+    learn from.
     """
     rows = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    lowest = Window.partitionBy("lang").orderBy("_order", "doc_id")
+    parts = max(1, max_texts // 50)
+    lowest = Window.partitionBy("lang", "_part").orderBy("_order", "doc_id")
     chosen = (
-        rows.select("doc_id", "lang", F.xxhash64("doc_id").alias("_order"))
+        rows.select(
+            "doc_id",
+            "lang",
+            F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("_part"),
+            F.xxhash64("doc_id", F.lit(parts)).alias("_order"),
+        )
         .withColumn("_rank", F.row_number().over(lowest))
-        .where(F.col("_rank") <= max_texts)
+        .where(F.col("_rank") <= max_texts // parts)
         .select("doc_id", "lang")
         .distinct()
     )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, fingerprint, language, minhash, mixing, packing, private, scoring, toxicity, vectors
+from ledgerline.llm import chat, language, minhash, mixing, packing, private, scoring, toxicity, vectors
 from ledgerline.sources.tables import load_table
 
 
@@ -16,11 +16,6 @@ def fold(parts: int, key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and its edited text, and how alike they are."""
-    return fingerprint.edit_fingerprints(load_table(spark, tables_dir, "documents"))
-
-
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     documents = load_table(spark, tables_dir, "documents")

@@ -75,20 +75,22 @@ def test_probability_jaccard_is_estimated():
     assert abs((a == b).mean() - exact) < 0.03
 
 
-def test_fingerprints_of_edited_texts(spark, none):
-    texts = [*ODD, words(9, 30), "tail"]
-    got = sorted(fingerprint.edit_fingerprints(table(spark, texts), parts=3).collect())
-    assert [r["doc_id"] for r in got] == list(range(len(texts)))
-    for k, r in enumerate(got):
-        text, after = texts[k] or "", texts[(k + 1) % len(texts)] or ""
-        edited = text[: len(text) - len(text) // 4] + after[: len(text) // 4]
-        assert r["n_chars"] == len(text) and r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-        assert r["common_bytes"] == len(os.path.commonprefix([text.encode(), edited.encode()]))
-        assert (r["fingerprint"] == r["edited_fingerprint"]) == (text == edited)
-        if text == edited:
-            assert r["near_edited"] == 1
-    assert got[6]["fingerprint"] == got[7]["fingerprint"] and got[6]["near_next"] == 1 and got[5]["near_next"] < 0.1
-    assert fingerprint.edit_fingerprints(none).count() == 0
+def test_fingerprints_tell_equal_and_similar_texts(spark):
+    long = words(9, 400)
+    pairs = [(None, ""), ("", "x"), ("one", "one"), ("é", "è"), (long, long + " é"), (long, words(8, 400)), (long, long[:-900] + words(7, 150))]
+    rows = spark.createDataFrame([(a, b, "kept", k) for k, (a, b) in enumerate(pairs)], "text string, b string, fingerprint string, part int")
+    got = {r["part"]: r for r in fingerprint.add_fingerprints(rows, "text", ["b"]).collect()}
+    assert sorted(got) == list(range(len(pairs)))
+    for k, (a, b) in enumerate(pairs):
+        a, b = (a or "").encode(), (b or "").encode()
+        spans = [{t[i : i + 20] for i in range(max(1, len(t) - 19))} if t else set() for t in (a, b)]
+        exact = 2 * len(spans[0] & spans[1]) / (len(spans[0]) + len(spans[1])) if spans[0] or spans[1] else 1
+        assert got[k]["b_common"] == len(os.path.commonprefix([a, b]))
+        assert (got[k]["fingerprint"] == got[k]["b_fingerprint"]) == (a == b)
+        assert abs(got[k]["b_likeness"] - exact) < (0.2 if exact < 1 else 1e-9)
+    alone = fingerprint.add_fingerprints(rows.select("part", "text"))
+    assert {r["part"]: r["fingerprint"] for r in alone.collect()} == {k: r["fingerprint"] for k, r in got.items()}
+    assert fingerprint.add_fingerprints(rows.limit(0), "text", ["b"]).count() == 0
 
 
 def test_personal_data_follows_its_rules(spark, none):
