@@ -8,7 +8,7 @@ earlier snapshot of it and is dropped before rendering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text import stored
@@ -18,37 +18,41 @@ def whole_conversations(turns: DataFrame) -> DataFrame:
     """The longest version of each conversation, as ``conv_id``, ``turns`` and ``n_turns``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are
-    ordered by number, then role and text; repeated rows count once. A NULL
-    role reads as ``unknown`` and a NULL text as empty; rows without a
-    ``conv_id`` are left out. Of equal conversations the smallest id stays.
+    ordered by number, then role, then a hash of their text; repeated rows
+    count once. A NULL role reads as ``unknown`` and a NULL text as empty;
+    rows without a ``conv_id`` are left out. Of equal conversations the
+    smallest id stays.
+
+    Which conversations stay is told from hashes alone; texts are shuffled
+    once, and only those that stay.
     """
-    turn = F.struct(
-        F.col("turn"), F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    logged = (
+    said = (
         turns.where(F.col("conv_id").isNotNull())
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-        .withColumn(
-            "openings",
-            F.aggregate(
-                "turns",
-                F.array(F.lit(0).cast("long")),
-                lambda seen, t: F.concat(seen, F.array(F.xxhash64(F.element_at(seen, -1), t["role"], t["text"]))),
-            ),
-        )
-        .select("conv_id", "turns", F.size("turns").alias("n_turns"), "openings")
+        .select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+        .withColumn("mark", F.xxhash64("role", "text"))
     )
-    ready = stored(logged.withColumn("value", F.element_at("openings", -1)), "conversations")
-    single = ready.groupBy("n_turns", "value").agg(F.min("conv_id").alias("conv_id"))
-    firsts = ready.join(single.select("conv_id"), "conv_id")
-    longer = (
-        firsts.select(F.posexplode(F.slice("openings", 1, F.size("openings") - 1)).alias("n_turns", "value"))
-        .where(F.col("n_turns") > 0)
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "mark")
+    openings = stored(
+        said.select("conv_id", "turn", "role", "mark")
         .distinct()
+        .withColumn("n_turns", F.row_number().over(order))
+        .select(
+            "conv_id",
+            "n_turns",
+            F.bit_xor(F.xxhash64("n_turns", "mark")).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("value"),
+            F.lead("n_turns").over(order).isNull().alias("whole"),
+        ),
+        "conversations",
     )
+    single = openings.where("whole").groupBy("n_turns", "value").agg(F.min("conv_id").alias("conv_id"))
+    longer = openings.where("not whole").select("n_turns", "value").distinct()
     kept = single.join(longer, ["n_turns", "value"], "left_anti")
-    return firsts.join(kept.select("conv_id"), "conv_id").select("conv_id", "turns", "n_turns")
+    return (
+        said.join(kept.select("conv_id"), "conv_id", "left_semi")
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "mark", "text"))).alias("turns"))
+        .select("conv_id", F.transform("turns", lambda t: t.dropFields("mark")).alias("turns"), F.size("turns").alias("n_turns"))
+    )
 
 
 def render_conversations(turns: DataFrame, opening: str = "<|{role}|>\n", closing: str = "<|end|>\n") -> DataFrame:

@@ -42,3 +42,13 @@ def test_snapshots_collapse_into_the_longest(spark):
     text = {r["conv_id"]: r["text"] for r in render_conversations(turns).collect()}
     assert text[5] == "<|user|>\nother\n<|end|>\n" and text[2].endswith("<|unknown|>\nbye\n<|end|>\n")
     assert render_conversations(turns.limit(0)).count() == 0
+
+
+def test_long_conversations_swallow_all_their_snapshots(spark):
+    # One made-up conversation of 3,000 turns, logged again after every 500, and one that parts from it at the end.
+    said = [(n, "user" if n % 2 else "assistant", f"turn {n}") for n in range(1, 3001)]
+    rows = [(size, *turn) for size in range(500, 3001, 500) for turn in said[:size]]
+    rows += [(1, *turn) for turn in said[:700]] + [(1, 701, "user", "something else")]
+    got = {r["conv_id"]: r for r in whole_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
+    assert {k: r["n_turns"] for k, r in got.items()} == {1: 701, 3000: 3000}
+    assert [tuple(t) for t in got[3000]["turns"]] == said
