@@ -18,10 +18,11 @@ def whole_conversations(turns: DataFrame) -> DataFrame:
     """The longest version of each conversation, as ``conv_id``, ``turns`` and ``n_turns``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are
-    ordered by number, then role, then a hash of their text; repeated rows
-    count once. A NULL role reads as ``unknown`` and a NULL text as empty;
-    rows without a ``conv_id`` are left out. Of equal conversations the
-    smallest id stays.
+    ordered by number, then role and text; repeated rows count once. A NULL
+    role reads as ``unknown`` and a NULL text as empty; rows without a
+    ``conv_id`` are left out. Of equal conversations the smallest id stays.
+    A snapshot that ends between turns of equal number and role may stay too,
+    because there the search for snapshots goes by hashes of the texts.
 
     Which conversations stay is told from hashes alone; texts are shuffled
     once, and only those that stay.
@@ -50,8 +51,8 @@ def whole_conversations(turns: DataFrame) -> DataFrame:
     return (
         said.join(kept.select("conv_id"), "conv_id", "left_semi")
         .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "mark", "text"))).alias("turns"))
-        .select("conv_id", F.transform("turns", lambda t: t.dropFields("mark")).alias("turns"), F.size("turns").alias("n_turns"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+        .select("conv_id", "turns", F.size("turns").alias("n_turns"))
     )
 
 
