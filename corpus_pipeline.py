@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of one length."""
-    return packing.pack(packing.token_pieces(docs, vocabulary_ranks()))
+    """Tokenize the documents and pack them into sequences of one length, each piece with its token ids."""
+    return packing.pack(packing.token_pieces(docs, vocabulary_ranks(), keep_ids=True))
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import pack_sequences
 from ledgerline.llm import fingerprint, language, minhash, mixing, packing, private, scoring, toxicity
 from ledgerline.llm.queries import fold, vocabulary_ranks
 
@@ -162,6 +163,15 @@ def test_packing_keeps_every_token_once(spark, odd, none):
     assert packing.pack(packing.token_pieces(none, vocabulary_ranks())).count() == 0
 
 
+def test_packed_sequences_hold_their_tokens(spark):
+    texts = [words(1, 3000), "one two", "one two three"]
+    rows = pack_sequences(spark, table(spark, texts), "").toPandas()
+    assert [len(x) for x in rows["ids"]] == (4 * rows["length"]).tolist()
+    for doc, own in rows.sort_values("start").groupby("doc_id"):
+        ids = np.frombuffer(b"".join(own["ids"]), "<u4").tolist()
+        assert ids == [*packing.token_ids(texts[doc], vocabulary_ranks()), 1]
+
+
 def test_best_fit_matches_a_plain_search():
     sizes = np.random.default_rng(2).integers(1, 65, 400).tolist()
     got, offsets = packing.best_fit_decreasing(sizes, 64)
