@@ -5,19 +5,22 @@ in classes of equal size by rank; the others form one class per frequent
 word opening. The network predicts the class of the next word and, for
 frequent words, the word within its class; within the other classes words
 follow their counts, with a share set aside for unseen ones. It is trained
-by back-propagation through windows of a bounded sample, and its state is
-carried from window to window, so a document of any length gets the
-probability of its whole text.
+on all training documents: each task back-propagates through windows of its
+own texts, starting from shared weights that are averaged after each round.
+The network's state is carried from window to window, so a document of any
+length gets the probability of its whole text.
 """
 
 from __future__ import annotations
 
+import copy
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -183,6 +186,21 @@ class RecurrentModel:
             "words": np.zeros((self.heads, size, v.class_size), f),
             "word_bias": np.where(words > 0, np.log(np.maximum(words, 1)), -1e4).astype(f).reshape(self.heads, -1),
         }
+        self.mean, self.spread = ({k: np.zeros_like(x) for k, x in self.weights.items()} for _ in range(2))
+        self.turns = 0.0
+
+    def state(self) -> np.ndarray:
+        """All that training changes, as one row of numbers that can be averaged."""
+        parts = [x.ravel() for group in (self.weights, self.mean, self.spread) for x in group.values()]
+        return np.concatenate([np.array([self.turns], np.float32), *parts])
+
+    def restore(self, state: np.ndarray) -> None:
+        """Take over what ``state`` gave."""
+        self.turns, at = float(state[0]), 1
+        for group in (self.weights, self.mean, self.spread):
+            for k, x in group.items():
+                group[k] = state[at : at + x.size].astype(np.float32).reshape(x.shape)
+                at += x.size
 
     def _advance(self, h: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, ...]:
         n, a, u = self.size, self.weights["inputs"][x], h @ self.weights["state"]
@@ -247,69 +265,124 @@ class RecurrentModel:
             out[part[real]] = self._outputs(before[real], place[part[real]])[0]
         return out
 
-    def train(self, place: np.ndarray, rows: np.ndarray, window: int = 32, lanes: int = 64, passes: int = 4, rate: float = 0.01):
-        """Lower the loss by Adam over windows; slopes stop at a window's start, states do not."""
+    def train(self, place: np.ndarray, rows: np.ndarray, rate: float = 0.01, window: int = 32, lanes: int = 64) -> None:
+        """Go through the texts once, lowering the loss by Adam; slopes stop at a window's start, states do not."""
         at, starts = _lanes(rows, lanes)
-        n, w = self.size, self.weights
-        mean, spread = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
-        turn, turns = 0, passes * -(-len(at) // window)
-        for _ in range(passes):
-            h = np.zeros((at.shape[1], n), np.float32)
-            for first in range(0, len(at), window):
-                part, fresh = at[first : first + window], starts[first : first + window]
-                real, kept = part >= 0, []
-                for t in range(len(part)):
-                    h = np.where(fresh[t][:, None], np.float32(0), h)
-                    after, *inner = self._advance(h, place[part[t]])
-                    kept.append((h, *inner))
-                    h = after
-                slopes = {k: np.zeros_like(x) for k, x in w.items()}
-                before = np.stack([k[0] for k in kept])
-                back = np.zeros_like(before)
-                back[real] = self._outputs(before[real], place[part[real]], slopes)[1]
-                later = np.zeros_like(h)
-                for t in reversed(range(len(part))):
-                    old, keep, reset, new, inner = kept[t]
-                    d_new = later * (1 - keep) * (1 - new * new)
-                    d_keep = later * (old - new) * keep * (1 - keep)
-                    d_reset = d_new * inner * reset * (1 - reset)
-                    gates = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-                    slopes["state"] += old.T @ gates
-                    np.add.at(slopes["inputs"], place[part[t]], np.concatenate([d_keep, d_reset, d_new], axis=1))
-                    later = later * keep + gates @ w["state"].T + back[t]
-                    later[fresh[t] | ~real[t]] = 0
-                turn += 1
-                step = rate * (1 - 0.9 * turn / turns)
-                for k, x in w.items():
-                    slope = slopes[k] / real.sum()
-                    mean[k] += 0.1 * (slope - mean[k])
-                    spread[k] += 0.01 * (slope * slope - spread[k])
-                    x -= step * (mean[k] / (1 - 0.9**turn)) / (np.sqrt(spread[k] / (1 - 0.99**turn)) + 1e-8)
-
-
-def fit_recurrent(training: DataFrame, vocabulary: Vocabulary, max_texts: int = 1_500) -> RecurrentModel:
-    """Train the network on at most ``max_texts`` whole texts, those whose hashes are lowest."""
-    chosen = training.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-    texts = training.join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"))
+        n, w, mean, spread = self.size, self.weights, self.mean, self.spread
+        h = np.zeros((at.shape[1], n), np.float32)
+        for first in range(0, len(at), window):
+            part, fresh = at[first : first + window], starts[first : first + window]
+            real, kept = part >= 0, []
+            for t in range(len(part)):
+                h = np.where(fresh[t][:, None], np.float32(0), h)
+                after, *inner = self._advance(h, place[part[t]])
+                kept.append((h, *inner))
+                h = after
+            slopes = {k: np.zeros_like(x) for k, x in w.items()}
+            before = np.stack([k[0] for k in kept])
+            back = np.zeros_like(before)
+            back[real] = self._outputs(before[real], place[part[real]], slopes)[1]
+            later = np.zeros_like(h)
+            for t in reversed(range(len(part))):
+                old, keep, reset, new, inner = kept[t]
+                d_new = later * (1 - keep) * (1 - new * new)
+                d_keep = later * (old - new) * keep * (1 - keep)
+                d_reset = d_new * inner * reset * (1 - reset)
+                gates = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
+                slopes["state"] += old.T @ gates
+                np.add.at(slopes["inputs"], place[part[t]], np.concatenate([d_keep, d_reset, d_new], axis=1))
+                later = later * keep + gates @ w["state"].T + back[t]
+                later[fresh[t] | ~real[t]] = 0
+            self.turns += 1
+            for k, x in w.items():
+                slope = slopes[k] / real.sum()
+                mean[k] += 0.1 * (slope - mean[k])
+                spread[k] += 0.01 * (slope * slope - spread[k])
+                x -= rate * (mean[k] / (1 - 0.9**self.turns)) / (np.sqrt(spread[k] / (1 - 0.99**self.turns)) + 1e-8)
+
+
+def fit_recurrent(training: DataFrame, vocabulary: Vocabulary, rounds: int = 4, task_tokens: int = 2_000_000) -> RecurrentModel:
+    """Train the network on all texts, in ``rounds`` after each of which the tasks' weights are averaged.
+
+    A large corpus is gone through once, a part of it in each round. Small
+    ones, which give few steps, are gone through up to once a round. A task
+    gets about ``task_tokens`` at least, so that its weights can settle.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 token, opening, rows = text_tokens(part.column("text"))
                 places = pa.array(vocabulary.look_up(token, opening)[0].astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(rows, pa.int32()), places)], ["places"])
+                lists = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), places)
+                yield pa.RecordBatch.from_arrays([part.column("hash"), lists], ["hash", "places"])
 
-    found = texts.mapInArrow(place, "places array<int>").toPandas()["places"].tolist()
-    places, rows = np.concatenate(found).astype(np.int64), np.concatenate([[0], np.cumsum([len(x) for x in found])])
+    texts = training.select(F.xxhash64("doc_id", "text").alias("hash"), F.coalesce("text", F.lit("")).alias("text"))
+    placed = stored(texts.mapInArrow(place, "hash long, places array<int>"), "scoring")
     mass = np.zeros(vocabulary.frequent + len(vocabulary.mass))
     head = vocabulary.places < vocabulary.frequent
     mass[vocabulary.places[head]] = vocabulary.counts[head]
     mass[vocabulary.frequent :] = vocabulary.mass
     model = RecurrentModel(vocabulary, mass)
-    model.train(places, rows)
+    count = placed.count()
+    parts = rounds if count >= 6_000 else max(1, rounds // 2) if count >= 3_000 else 1
+    tasks = vocabulary.tokens // task_tokens + 1
+    for turn in range(rounds):
+        shared = training.sparkSession.sparkContext.broadcast(model)
+        share = placed.where(F.pmod("hash", F.lit(parts)) == turn % parts).select("places").coalesce(tasks)
+        learned = share.mapInArrow(_learner(shared, 0.01 * (1 - 0.9 * (turn + 0.5) / rounds)), _LEARNED)
+        # Averaged in two steps, so that few states come together in one place.
+        some = learned.repartition(int(tasks**0.5)).mapInArrow(_averaged, _LEARNED).toArrow()
+        for batch in _averaged(some.to_batches()):
+            model.restore(np.frombuffer(batch.column("state")[0].as_py(), np.float32))
     return model
 
 
+_LEARNED = "tokens long, state binary"
+
+
+def _learned(tokens: int, state: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([tokens], pa.int64()), pa.array([state.astype(np.float32).tobytes()], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["tokens", "state"])
+
+
+def _learner(shared: Broadcast, rate: float, at_once: int = 500_000):
+    """A task that trains the shared model on its own texts, about ``at_once`` tokens at a time."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, tokens, held, size = copy.deepcopy(shared.value), 0, [], 0
+
+        def train() -> None:
+            sizes = np.concatenate([np.diff(x.offsets.to_numpy()) for x in held])
+            places = np.concatenate([x.flatten().to_numpy() for x in held]).astype(np.int64)
+            model.train(places, np.concatenate([[0], np.cumsum(sizes)]), rate)
+
+        for batch in batches:
+            for first in range(0, batch.num_rows, 256):
+                held.append(batch.column("places").slice(first, 256))
+                size += len(held[-1].flatten())
+                if size >= at_once:
+                    train()
+                    tokens, held, size = tokens + size, [], 0
+        if size:
+            train()
+        if tokens + size:
+            yield _learned(tokens + size, model.state())
+
+    return learn
+
+
+def _averaged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of all states, each weighing as much as the tokens it was trained on."""
+    total, tokens = 0.0, 0
+    for batch in batches:
+        for n, state in zip(batch.column("tokens").to_pylist(), batch.column("state")):
+            total = total + n * np.frombuffer(state.as_py(), np.float32).astype(float)
+            tokens += n
+    if tokens:
+        yield _learned(tokens, total / tokens)
+
+
 def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     """Score every whole text, learning from the rows where ``training`` holds.
 

@@ -231,3 +231,12 @@ def test_scores_beat_single_words_and_base_is_exact(spark, none):
     held = [k for k in tokens if zlib.crc32(str(k).encode()) % 5 == 1]
     assert sum(got[k]["score"] for k in held) > 0.9 * sum(got[k]["base_score"] for k in held)
     assert scoring.score_documents(none, fold(5) != 1).count() == 0
+
+
+def test_the_network_learns_from_every_text(spark):
+    docs = table(spark, [" ".join([f"w{k}"] * 3) for k in range(1800)])
+    vocabulary = scoring.build_vocabulary(scoring.count_words(docs))
+    model = scoring.fit_recurrent(docs, vocabulary)
+    start = scoring.RecurrentModel(vocabulary, np.ones(vocabulary.frequent + len(vocabulary.mass)))
+    moved = (model.weights["inputs"] != start.weights["inputs"]).any(axis=1)
+    assert moved[: vocabulary.frequent].sum() >= 1800
