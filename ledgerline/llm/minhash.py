@@ -97,20 +97,30 @@ def prob_minhash(element: np.ndarray, weight: np.ndarray, rows: np.ndarray, regi
 def _sketches(texts: pa.Array, bands: int, band_size: int) -> tuple[np.ndarray, ...]:
     """Each text's content hash, number of shingles, band hashes and packed registers.
 
-    A shingle weighs one plus the logarithm of its count, so that a line
-    repeated many times does not outweigh the rest of a text.
+    Bands are drawn twice: with equal weights, which follows the similarity
+    of sets that links are defined by, and with one plus the logarithm of a
+    shingle's count. For texts that repeat no shingle both are the same. The
+    packed registers are those of equal weights.
     """
     hashes, offsets, whole = shingles(texts)
     row = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(offsets))
     keys, weight = np.unique(row << np.uint64(44) | hashes >> np.uint64(20), return_counts=True)
     sets = np.searchsorted(keys >> np.uint64(44), np.arange(len(texts) + 1, dtype=np.uint64))
     element = mix(keys & np.uint64((1 << 44) - 1))
-    firsts = prob_minhash(element, 1 + np.log(weight), sets, bands * band_size).reshape(len(texts), bands, band_size)
-    band = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(_STEP), firsts.shape[:2])
+    firsts = prob_minhash(element, np.ones(len(element)), sets, bands * band_size)
+    repeats = np.zeros(len(texts), bool)
+    repeats[(keys[weight > 1] >> np.uint64(44)).astype(np.int64)] = True
+    some = np.repeat(repeats, np.diff(sets))
+    ends = np.concatenate([[0], np.cumsum(np.diff(sets)[repeats])])
+    weighted = firsts.copy()
+    weighted[repeats] = prob_minhash(element[some], 1 + np.log(weight[some]), ends, bands * band_size) if some.any() else 0
+    both = np.concatenate([firsts, weighted], axis=1).reshape(len(texts), 2 * bands, band_size)
+    number = np.tile(np.arange(1, bands + 1, dtype=np.uint64), 2)
+    band = np.broadcast_to(number * np.uint64(_STEP), both.shape[:2])
     for k in range(band_size):
-        band = mix(band * np.uint64(3) + firsts[:, :, k])
+        band = mix(band * np.uint64(3) + both[:, :, k])
     low = np.zeros((len(texts), -(-bands * band_size // _NIBBLES) * _NIBBLES), np.uint64)
-    low[:, : bands * band_size] = mix(firsts.reshape(len(texts), -1)) & np.uint64(15)
+    low[:, : bands * band_size] = mix(firsts) & np.uint64(15)
     shifts = np.arange(0, 64, 4, dtype=np.uint64)
     packed = np.bitwise_or.reduce(low.reshape(len(texts), -1, _NIBBLES) << shifts, axis=2)
     return whole, np.diff(offsets), band, packed
@@ -163,7 +173,7 @@ def near_duplicates(
                 )
 
     schema = "doc_id long, content long, shingles long, bands array<long>, packed array<long>"
-    sketched = stored(rows.mapInArrow(sketch, schema), "minhash")
+    sketched = stored(rows.mapInArrow(sketch, schema).withColumn("bands", F.array_distinct("bands")), "minhash")
     same = ["content", "shingles"]
     members = sketched.select("doc_id", *same)
     copied = members.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
@@ -209,12 +219,11 @@ def near_duplicates(
     registers, likely = bands * band_size, threshold - 0.12
     words = -(-registers // _NIBBLES)
     enough = registers * (likely + (1 - likely) / _NIBBLES) + words * _NIBBLES - registers
-    shares = F.array_position(F.zip_with("bands", "their_bands", lambda x, y: x == y), F.lit(True))
     more = (
         apart.join(other, "bucket")
         .where(F.col("component") < F.col("theirs"))
         .where(_agreeing("packed", "their_packed", words) >= enough)
-        .where(F.element_at("bands", shares.cast("int")) == F.col("bucket"))
+        .where(F.get(F.array_intersect("bands", "their_bands"), F.lit(0)) == F.col("bucket"))
         .where(_similar("shingles", "their_shingles", threshold))
         .select(*pair("doc_id", "other"))
     )

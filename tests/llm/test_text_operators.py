@@ -60,6 +60,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == dict(enumerate(label))
 
 
+def test_a_much_repeated_line_does_not_hide_near_copies():
+    for k in range(20):
+        text = words(k, 104)
+        _, _, band, _ = minhash._sketches(pa.array([text, text + f" {words(100 + k, 12)}" * 1000]), 24, 6)
+        assert set(band[0].tolist()) & set(band[1].tolist())
+
+
 def test_one_of_each_group_is_kept_with_its_columns(spark, odd, none):
     kept = minhash.keep_one_of_each(odd.unionByName(odd.limit(4)).unionByName(table(spark, ["x y"]).selectExpr("cast(null as long) doc_id", "text", "lang", "source", "n_chars")))
     assert kept.columns == odd.columns
