@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, language, minhash, mixing, packing, private, scoring, toxicity, vectors
+from ledgerline.llm import bpe, chat, language, minhash, mixing, packing, private, scoring, toxicity, vectors
 from ledgerline.sources.tables import load_table
 
 
@@ -79,3 +79,11 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = scoring.score_documents(documents, fold(5) != 1)
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return scored.select("doc_id", (fold(5) == 1).alias("held_out"), *names)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens every document has, with digests of its ids and of the text they decode to."""
+    encoded = bpe.encode_texts(load_table(spark, tables_dir, "documents"), bpe.read_vocabulary(), decode=True)
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
