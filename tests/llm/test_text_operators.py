@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import pack_sequences
 from ledgerline.llm import fingerprint, language, minhash, mixing, packing, private, scoring, toxicity
@@ -60,6 +61,24 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == dict(enumerate(label))
 
 
+def test_a_family_around_the_threshold(spark):
+    # Copies of one text, each with its own stretch replaced, so that pairs lie closely above and below 0.8.
+    base = words(900, 200).split()
+    texts = []
+    for k in range(60):
+        at, size = 7 * k % 170, 14 + k % 9
+        texts.append(" ".join([*base[:at], *words(1000 + k, size).split(), *base[at + size :]]))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    label = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+    assert 1 < len(set(label)) < len(texts)
+    got = {r["doc_id"]: r["class_id"] for r in minhash.near_duplicates(table(spark, texts)).collect()}
+    assert got == dict(enumerate(label))
+
+
 def test_a_much_repeated_line_does_not_hide_near_copies():
     for k in range(20):
         text = words(k, 104)
@@ -146,6 +165,14 @@ def test_mixture_takes_what_was_planned(spark, odd, none):
     assert mixing.words_taken(mixing.mix_sources(none)).count() == 0
 
 
+def test_rows_that_repeat_an_id_are_mixed_as_far_as_they_go(spark):
+    texts = ["a b c d e f g h i j " * 30, "one two", None, "x y z"]
+    rows = [(k % 2, text, "en", "web", len(text or "")) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = mixing.mixed_documents(docs).collect()
+    assert mixed and all(r["text"] is None or r["n_chars"] == len(r["text"]) for r in mixed)
+
+
 def test_shard_draws_add_up():
     slots = np.array([500, 3, 0, 97])
     draws = [mixing.shard_draw(slots, 7, k, 1) for k in range(7)]
@@ -217,6 +244,8 @@ def test_toxicity_without_labels(spark, odd, none):
     model = toxicity.fit_toxicity(odd, labels)
     assert {r["toxicity"] for r in toxicity.score_toxicity(odd, model).collect()} == {0.5}
     assert toxicity.remove_toxic(odd, model).columns == odd.columns
+    named = odd.withColumn("toxicity", F.lit("own"))
+    assert {r["toxicity"] for r in toxicity.remove_toxic(named, model).collect()} == {"own"}
     assert toxicity.score_toxicity(none, model).count() == 0
 
 
