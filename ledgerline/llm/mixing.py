@@ -16,10 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import mix, stored
+from ledgerline.llm.text import mix, slices, stored
 
 BLOCK = 64
 WORD = r"[^\x20\x09-\x0D]+"
@@ -246,7 +248,8 @@ def mixed_documents(documents: DataFrame, **plan) -> DataFrame:
     of it, with the words taken in that pass: its whole text, or the taken
     runs of words joined by line breaks. ``n_chars`` is counted anew for
     cut texts. Documents of which nothing is taken, rows without an id and
-    texts without words are not in the mixture.
+    texts without words are not in the mixture. Rows that repeat an id are
+    all taken alike, as far as their words go.
     """
     mixture = mix_sources(documents, **plan)
     runs = (
@@ -260,17 +263,21 @@ def mixed_documents(documents: DataFrame, **plan) -> DataFrame:
     rows = documents.where(F.col("doc_id").isNotNull())
     both = rows.join(runs.hint("merge"), "doc_id").select(*columns, "_runs")
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            cut_rows = frame["_runs"].notna()
-            texts = [taken_words(t, r) for t, r in zip(frame.loc[cut_rows, "text"], frame.loc[cut_rows, "_runs"])]
-            frame.loc[cut_rows, "text"] = texts
-            if "n_chars" in columns:
-                frame.loc[cut_rows, "n_chars"] = [len(t) for t in texts]
-            yield frame[columns]
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                texts = part.column("text").to_pylist()
+                left = part.column("_runs").to_pylist()
+                cut_rows = [runs is not None for runs in left]
+                texts = [text if runs is None else taken_words(text or "", runs) for text, runs in zip(texts, left)]
+                own = {name: part.column(name) for name in columns}
+                own["text"] = pa.array(texts, part.schema.field("text").type)
+                if "n_chars" in own:
+                    sizes = pa.array([len(text or "") for text in texts]).cast(own["n_chars"].type)
+                    own["n_chars"] = pc.if_else(pa.array(cut_rows), sizes, own["n_chars"])
+                yield pa.RecordBatch.from_arrays(list(own.values()), list(own))
 
-    whole = both.where(F.col("_runs").isNull()).select(*columns)
-    return whole.unionByName(both.where(F.col("_runs").isNotNull()).mapInPandas(cut, documents.schema))
+    return both.mapInArrow(cut, documents.schema)
 
 
 def taken_words(text: str, runs) -> str:
@@ -282,4 +289,4 @@ def taken_words(text: str, runs) -> str:
         else:
             joined.append([run["start"], run["start"] + run["words"]])
     spans = [m.span() for m in _WORD.finditer(text)]
-    return "\n".join(text[spans[a][0] : spans[b - 1][1]] for a, b in joined)
+    return "\n".join(text[spans[a][0] : spans[min(b, len(spans)) - 1][1]] for a, b in joined if a < len(spans))

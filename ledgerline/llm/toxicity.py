@@ -178,27 +178,28 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 8_000)
     return fit(terms, rows, (found.column("toxic").to_numpy() > 0).astype(float))
 
 
-def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """Add ``toxicity`` (0 to 1) to ``documents``, reading each whole text.
+def score_toxicity(documents: DataFrame, model: FactorizationMachine, column: str = "toxicity") -> DataFrame:
+    """Add ``column`` (0 to 1) to ``documents``, reading each whole text.
 
     A NULL text scores like an empty one. A column of that name that is
     already there is replaced.
     """
-    rows = documents.drop("toxicity")
+    rows = documents.drop(column)
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    schema = rows.select("*", F.lit(0.0).alias("toxicity")).schema
+    schema = rows.select("*", F.lit(0.0).alias(column)).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 scores = pa.array(shared.value.scores(part.column("text")))
-                yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, "toxicity"])
+                yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, column])
 
     return rows.mapInArrow(score, schema)
 
 
 def remove_toxic(documents: DataFrame, model: FactorizationMachine, threshold: float = 0.7) -> DataFrame:
     """Keep the documents that score below ``threshold``, with their own columns."""
-    columns = documents.columns
-    scored = score_toxicity(documents, model).where(F.col("toxicity") < threshold)
-    return scored.select(*columns)
+    score = "toxicity"
+    while score in documents.columns:
+        score += "_"
+    return score_toxicity(documents, model, score).where(F.col(score) < threshold).select(*documents.columns)
