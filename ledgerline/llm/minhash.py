@@ -206,27 +206,28 @@ def near_duplicates(
         .where(F.col("low") != F.col("high"))
         .select("bucket")
     )
-    marks = shown.select("doc_id", "bands", "packed")
-    apart = placed.join(mixed, "bucket").join(marks, "doc_id")
+    apart = placed.join(mixed, "bucket").join(shown.select("doc_id", "bands", "packed"), "doc_id").join(sets, "doc_id")
     other = apart.select(
         "bucket",
         F.col("doc_id").alias("other"),
         F.col("component").alias("theirs"),
         F.col("bands").alias("their_bands"),
         F.col("packed").alias("their_packed"),
+        F.col("shingles").alias("their_shingles"),
     )
     # Links have far more registers in common than this; a pair is taken in the first bucket it shares.
     registers, likely = bands * band_size, threshold - 0.12
     words = -(-registers // _NIBBLES)
     enough = registers * (likely + (1 - likely) / _NIBBLES) + words * _NIBBLES - registers
     first = F.get(F.array_intersect("bands", "their_bands"), F.lit(0)) == F.col("bucket")
-    # The branches of a CASE are computed in turn, so bands are compared only where registers agree.
-    likely_pairs = (
-        apart.join(other, "bucket")
-        .where(F.when(F.col("component") >= F.col("theirs"), False).when(_agreeing("packed", "their_packed", words) < enough, False).otherwise(first))
-        .select(*pair("doc_id", "other"))
+    # The branches of a CASE are computed in turn, so sets are compared only where registers agree.
+    linked = (
+        F.when(F.col("component") >= F.col("theirs"), False)
+        .when(_agreeing("packed", "their_packed", words) < enough, False)
+        .when(first, _similar("shingles", "their_shingles", threshold))
+        .otherwise(False)
     )
-    more = stored(_alike(likely_pairs, sets, threshold), "minhash")
+    more = stored(apart.join(other, "bucket").where(linked).select(*pair("doc_id", "other")), "minhash")
     joined = classes.where(F.col("doc_id") != F.col("first")).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     final = connected_components(links.unionByName(more))
     # Copies follow their class; an id with several texts joins the classes of all of them.
