@@ -38,7 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of one length, each piece with its token ids."""
-    return packing.pack(packing.token_pieces(docs, vocabulary_ranks(), keep_ids=True))
+    # A group holds its token ids while it is packed: 4,096 pieces are at most 32 MB.
+    return packing.pack(packing.token_pieces(docs, vocabulary_ranks(), keep_ids=True), group_size=4096)
 
 
 STAGES = [
