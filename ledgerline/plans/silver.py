@@ -14,6 +14,7 @@ from ledgerline.plans import inputs
 from ledgerline.schemas import PAYLOAD_FIELDS, TRANSACTION_FIELDS
 from ledgerline.session import checkpoint_root, run_folder, run_table_name
 from ledgerline.sources import parquet_overwrite, table_replace, table_scan, table_upsert
+from ledgerline.sources.versions import merge_by_key, read_version
 
 log = logging.getLogger("ledgerline.silver")
 
@@ -179,31 +180,27 @@ def cleansed_batch(batch_bronze: DataFrame) -> DataFrame:
     return cleanse.silver_cleanse(batch_bronze).checkpoint()
 
 
-def merge_into_table(
-    current: DataFrame, batch_bronze: DataFrame, table: str, root: str, provider: str = "parquet"
-) -> DataFrame:
-    """Merge a raw batch into ``table`` in one commit; a failed merge leaves the table as it was.
+def merge_into_table(batch_bronze: DataFrame, table: str) -> DataFrame:
+    """Merge a raw batch into an Iceberg or Delta table in one commit, which rewrites only the files it touches."""
+    table_upsert(cleansed_batch(batch_bronze).select(*TRANSACTION_FIELDS), table, "transaction_id")
+    return table_scan(batch_bronze.sparkSession, table)
 
-    Iceberg and Delta tables take the batch by ``MERGE INTO`` and rewrite only
-    the files it touches. For Parquet, ``current`` and the batch are written
-    together as a new snapshot, and the table is then pointed at it.
+
+def merge_into_buckets(batch_bronze: DataFrame, path: str) -> DataFrame:
+    """Merge a raw batch into the bucketed clean table at ``path`` in one commit.
+
+    Only the buckets that hold the batch's ids are rewritten; a merge that
+    fails leaves the table as it was.
     """
-    batch = cleansed_batch(batch_bronze)
-    if provider == "parquet":
-        table_replace(merge_clean(current, batch), table, root)
-    else:
-        table_upsert(batch.select(*TRANSACTION_FIELDS), table, "transaction_id")
-    return table_scan(current.sparkSession, table)
+    merge_by_key(cleanse.silver_cleanse(batch_bronze).select(*TRANSACTION_FIELDS), path, "transaction_id")
+    return read_version(batch_bronze.sparkSession, path)
 
 
 def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert all raw payloads into the existing clean table."""
-    return merge_into_table(
-        inputs.clean(spark, tables_dir),
-        inputs.bronze(spark, tables_dir),
-        run_table_name("silver_merge"),
-        run_folder(spark, "silver_merge"),
-    )
+    """Upsert all raw payloads into the existing clean table, laid out in buckets of ids."""
+    path = f"{run_folder(spark, 'silver_merge')}/transactions"
+    merge_by_key(inputs.clean(spark, tables_dir).select(*TRANSACTION_FIELDS), path, "transaction_id")
+    return merge_into_buckets(inputs.bronze(spark, tables_dir), path)
 
 
 def with_event_date(silver: DataFrame) -> DataFrame:

@@ -112,3 +112,10 @@ def test_parse_messages_keeps_every_row(spark, sf001):
     parsed = cleanse.parse_messages(msgs)
     assert parsed.count() == msgs.count()
     assert parsed.select("partition", "offset").distinct().count() == msgs.count()
+
+
+def test_payloads_without_any_field_are_marked(spark):
+    payloads = ['{"amount": 5.0}', '{"other": 1}', "{}", "null", "", "not json", None, '{"currency": null, "user_id": "u"}']
+    bronze = spark.createDataFrame([(p,) for p in payloads], "json_payload string").coalesce(1)
+    marked = cleanse.payload_ok(cleanse.parse_bronze(bronze)).collect()
+    assert [r["payload_ok"] for r in marked] == [True] + [False] * 6 + [True]
