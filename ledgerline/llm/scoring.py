@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import copy
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -145,7 +145,7 @@ def _lanes(rows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Lay texts end to end in up to ``most`` lanes of similar length.
 
     Returns the token at each step (rows) of each lane (columns), -1 past a
-    lane's end, and whether a text starts there.
+    lane's end, and whether a text starts there. Longer lanes come first.
     """
     sizes = np.diff(rows)
     loads = [(0, k) for k in range(min(most, len(sizes)))]
@@ -154,6 +154,7 @@ def _lanes(rows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         load, lane = heapq.heappop(loads)
         parts[lane].append(k)
         heapq.heappush(loads, (load + int(sizes[k]), lane))
+    parts = [parts[lane] for _, lane in sorted(loads, reverse=True)]
     at = np.full((max(load for load, _ in loads), len(parts)), -1, np.int64)
     starts = np.zeros(at.shape, bool)
     for lane, texts in enumerate(parts):
@@ -202,8 +203,9 @@ class RecurrentModel:
                 group[k] = state[at : at + x.size].astype(np.float32).reshape(x.shape)
                 at += x.size
 
-    def _advance(self, h: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, ...]:
-        n, a, u = self.size, self.weights["inputs"][x], h @ self.weights["state"]
+    def _advance(self, h: np.ndarray, a: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The state after ``h`` and words with the input vectors ``a``, and what its slopes need."""
+        n, u = self.size, h @ self.weights["state"]
         gates = _sigmoid(a[:, : 2 * n] + u[:, : 2 * n])
         keep, reset = gates[:, :n], gates[:, n:]
         new = np.tanh(a[:, 2 * n :] + reset * u[:, 2 * n :])
@@ -255,57 +257,87 @@ class RecurrentModel:
         out = np.zeros(len(place))
         h = np.zeros((at.shape[1], self.size), np.float32)
         for first in range(0, len(at), window):
-            part = at[first : first + window]
+            going = np.count_nonzero(at[first] >= 0)
+            part, h = at[first : first + window, :going], h[:going]
             before = np.zeros((*part.shape, self.size), np.float32)
             for t in range(len(part)):
-                h[starts[first + t]] = 0
+                h[starts[first + t, :going]] = 0
                 before[t] = h
-                h = self._advance(h, place[part[t]])[0]
+                h = self._advance(h, self.weights["inputs"][place[part[t]]])[0]
             real = part >= 0
             out[part[real]] = self._outputs(before[real], place[part[real]])[0]
         return out
 
-    def train(self, place: np.ndarray, rows: np.ndarray, rate: float = 0.01, window: int = 32, lanes: int = 64) -> None:
-        """Go through the texts once, lowering the loss by Adam; slopes stop at a window's start, states do not."""
+    def slopes(
+        self, x: np.ndarray, fresh: np.ndarray, real: np.ndarray, h: np.ndarray
+    ) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+        """Slopes of the summed loss over one window, the places that occur in it, and the state after it.
+
+        ``x`` holds the places by step and lane, ``fresh`` whether a text
+        starts there, ``real`` whether there is a token, ``h`` the lanes'
+        states before. Input vectors get slopes only for the places that occur.
+        """
+        n, w, inputs, kept = self.size, self.weights, self.weights["inputs"][x], []
+        before = np.empty((*x.shape, n), np.float32)
+        for t in range(len(x)):
+            before[t] = h
+            before[t, fresh[t]] = 0
+            h, *inner = self._advance(before[t], inputs[t])
+            kept.append(inner)
+        out = {k: np.zeros_like(v) for k, v in w.items() if k not in ("inputs", "state")}
+        back = np.zeros_like(before)
+        back[real] = self._outputs(before[real], x[real], out)[1]
+        ends = fresh | ~real
+        into, gates = np.empty_like(inputs), np.empty_like(inputs)
+        later, turned = np.zeros_like(h), np.ascontiguousarray(w["state"].T)
+        for t in reversed(range(len(x))):
+            keep, reset, new, inner = kept[t]
+            d_new = later * (1 - keep) * (1 - new * new)
+            into[t, :, :n] = later * (before[t] - new) * keep * (1 - keep)
+            into[t, :, n : 2 * n] = d_new * inner * reset * (1 - reset)
+            into[t, :, 2 * n :] = d_new
+            gates[t, :, : 2 * n] = into[t, :, : 2 * n]
+            gates[t, :, 2 * n :] = d_new * reset
+            later = later * keep + gates[t] @ turned + back[t]
+            later[ends[t]] = 0
+        out["state"] = before.reshape(-1, n).T @ gates.reshape(-1, 3 * n)
+        order = np.argsort(x, axis=None, kind="stable")
+        seen, first = np.unique(x.ravel()[order], return_index=True)
+        out["inputs"] = np.add.reduceat(into.reshape(-1, 3 * n)[order], first)
+        return out, seen, h
+
+    def train(self, place: np.ndarray, rows: np.ndarray, rate: float = 0.02, window: int = 16, lanes: int = 160, piece: int = 1024) -> None:
+        """Go through the texts once, lowering the loss by Adam; slopes stop at a window's start, states do not.
+
+        Input vectors move only in windows in which their words occur. Texts
+        of more than ``piece`` tokens are learned in parts of that length side
+        by side, each from an empty state.
+        """
+        long = np.flatnonzero(np.diff(rows) > piece)
+        rows = np.unique(np.concatenate([rows, *(np.arange(rows[k], rows[k + 1], piece) for k in long)]))
         at, starts = _lanes(rows, lanes)
-        n, w, mean, spread = self.size, self.weights, self.mean, self.spread
-        h = np.zeros((at.shape[1], n), np.float32)
+        h = np.zeros((at.shape[1], self.size), np.float32)
         for first in range(0, len(at), window):
-            part, fresh = at[first : first + window], starts[first : first + window]
-            real, kept = part >= 0, []
-            for t in range(len(part)):
-                h = np.where(fresh[t][:, None], np.float32(0), h)
-                after, *inner = self._advance(h, place[part[t]])
-                kept.append((h, *inner))
-                h = after
-            slopes = {k: np.zeros_like(x) for k, x in w.items()}
-            before = np.stack([k[0] for k in kept])
-            back = np.zeros_like(before)
-            back[real] = self._outputs(before[real], place[part[real]], slopes)[1]
-            later = np.zeros_like(h)
-            for t in reversed(range(len(part))):
-                old, keep, reset, new, inner = kept[t]
-                d_new = later * (1 - keep) * (1 - new * new)
-                d_keep = later * (old - new) * keep * (1 - keep)
-                d_reset = d_new * inner * reset * (1 - reset)
-                gates = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-                slopes["state"] += old.T @ gates
-                np.add.at(slopes["inputs"], place[part[t]], np.concatenate([d_keep, d_reset, d_new], axis=1))
-                later = later * keep + gates @ w["state"].T + back[t]
-                later[fresh[t] | ~real[t]] = 0
+            going = np.count_nonzero(at[first] >= 0)
+            part, fresh = at[first : first + window, :going], starts[first : first + window, :going]
+            real = part >= 0
+            slopes, seen, h = self.slopes(place[part], fresh, real, h[:going])
             self.turns += 1
-            for k, x in w.items():
-                slope = slopes[k] / real.sum()
-                mean[k] += 0.1 * (slope - mean[k])
-                spread[k] += 0.01 * (slope * slope - spread[k])
-                x -= rate * (mean[k] / (1 - 0.9**self.turns)) / (np.sqrt(spread[k] / (1 - 0.99**self.turns)) + 1e-8)
-
-
-def fit_recurrent(training: DataFrame, vocabulary: Vocabulary, rounds: int = 4, task_tokens: int = 2_000_000) -> RecurrentModel:
+            step = rate / (1 - 0.9**self.turns)
+            for k, slope in slopes.items():
+                rows_of = seen if k == "inputs" else slice(None)
+                slope /= real.sum()
+                mean, spread = self.mean[k][rows_of], self.spread[k][rows_of]
+                mean = mean + np.float32(0.1) * (slope - mean)
+                spread = spread + np.float32(0.01) * (slope * slope - spread)
+                self.mean[k][rows_of], self.spread[k][rows_of] = mean, spread
+                self.weights[k][rows_of] -= step * mean / (np.sqrt(spread / (1 - 0.99**self.turns)) + 1e-8)
+
+
+def fit_recurrent(training: DataFrame, vocabulary: Vocabulary, rounds: int = 4, task_tokens: int = 1_000_000) -> RecurrentModel:
     """Train the network on all texts, in ``rounds`` after each of which the tasks' weights are averaged.
 
-    A large corpus is gone through once, a part of it in each round. Small
-    ones, which give few steps, are gone through up to once a round. A task
+    Every corpus is gone through once, a part of it in each round. A task
     gets about ``task_tokens`` at least, so that its weights can settle.
     """
 
@@ -324,17 +356,18 @@ def fit_recurrent(training: DataFrame, vocabulary: Vocabulary, rounds: int = 4,
     mass[vocabulary.places[head]] = vocabulary.counts[head]
     mass[vocabulary.frequent :] = vocabulary.mass
     model = RecurrentModel(vocabulary, mass)
-    count = placed.count()
-    parts = rounds if count >= 6_000 else max(1, rounds // 2) if count >= 3_000 else 1
-    tasks = vocabulary.tokens // task_tokens + 1
+    tasks = vocabulary.tokens // task_tokens // rounds + 1
     for turn in range(rounds):
         shared = training.sparkSession.sparkContext.broadcast(model)
-        share = placed.where(F.pmod("hash", F.lit(parts)) == turn % parts).select("places").coalesce(tasks)
-        learned = share.mapInArrow(_learner(shared, 0.01 * (1 - 0.9 * (turn + 0.5) / rounds)), _LEARNED)
-        # Averaged in two steps, so that few states come together in one place.
-        some = learned.repartition(int(tasks**0.5)).mapInArrow(_averaged, _LEARNED).toArrow()
-        for batch in _averaged(some.to_batches()):
-            model.restore(np.frombuffer(batch.column("state")[0].as_py(), np.float32))
+        share = placed.where(F.pmod("hash", F.lit(rounds)) == turn).select("places").coalesce(tasks)
+        learned = share.mapInArrow(_learner(shared, 0.02 * (1 - 0.9 * (turn + 0.5) / rounds)), _LEARNED)
+        # Averaged in steps of 32 states at most, until one is left.
+        states = tasks
+        while states > 1:
+            states = -(-states // 32)
+            learned = learned.repartition(states).mapInArrow(_averaged, _LEARNED)
+        for row in learned.collect():
+            model.restore(np.frombuffer(row["state"], np.float32))
     return model
 
 
@@ -372,7 +405,7 @@ def _learner(shared: Broadcast, rate: float, at_once: int = 500_000):
     return learn
 
 
-def _averaged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The mean of all states, each weighing as much as the tokens it was trained on."""
     total, tokens = 0.0, 0
     for batch in batches:
