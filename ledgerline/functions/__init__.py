@@ -14,6 +14,7 @@ from ledgerline.functions.event_time import (
     utc_minute_start,
 )
 from ledgerline.functions.numeric import is_finite, round_money, seconds_between
+from ledgerline.functions.offsets import named_partitions, offset_map
 from ledgerline.functions.payload import (
     all_fields_null,
     decode_utf8,
@@ -31,6 +32,8 @@ __all__ = [
     "has_digit",
     "is_blank",
     "is_finite",
+    "named_partitions",
+    "offset_map",
     "parse_payload",
     "round_money",
     "seconds_between",

@@ -24,6 +24,10 @@ def counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "counter_samples")
 
 
+def landing_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_table(spark, tables_dir, "landing_progress")
+
+
 def currency_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "currency_codes")
 

@@ -1,6 +1,6 @@
 """Reading and writing: Parquet folders, catalog tables, broker messages, streams."""
 
-from ledgerline.sources.messages import encode_keyed_json, keyed_message_sink
+from ledgerline.sources.messages import encode_keyed_json, in_event_order, keyed_message_sink, ordered_message_sink
 from ledgerline.sources.streams import stream_append_sink, stream_source
 from ledgerline.sources.tables import (
     TableMissing,
@@ -19,8 +19,10 @@ from ledgerline.sources.tables import (
 __all__ = [
     "TableMissing",
     "encode_keyed_json",
+    "in_event_order",
     "keyed_message_sink",
     "load_table",
+    "ordered_message_sink",
     "parquet_overwrite",
     "parquet_scan",
     "publish_report",
