@@ -6,14 +6,14 @@ from datetime import date, datetime, timezone
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import round_money, utc_date
-from ledgerline.operators import cleanse, quality
+from ledgerline.functions import round_money, utc_date, utc_hour_start
+from ledgerline.operators import cleanse, metrics, quality
 from ledgerline.plans import inputs
 from ledgerline.schemas import TRANSACTION_FIELDS
-from ledgerline.session import run_folder
+from ledgerline.session import checkpoint_root, run_folder
 from ledgerline.sources.versions import find_version, merge_by_key, publish_version, read_version
 
 
@@ -88,3 +88,58 @@ def report_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the history of the report so that its readers always find a whole one."""
     path = f"{run_folder(spark, 'report_history')}/user_risk_metrics"
     return publish_version(report_versions(inputs.parsed_messages(spark, tables_dir)), path)
+
+
+def _next_run(time: str) -> Column:
+    """The full UTC hour after a broker time, at which a run first sees the message."""
+    return utc_hour_start(time) + F.expr("INTERVAL 1 HOUR")
+
+
+def _first_clean(parsed_messages: DataFrame) -> DataFrame:
+    """Clean rows of first copies. A first copy stays first whatever arrives later, so every run agrees on them."""
+    first = cleanse.dedup_by_key(parsed_messages, ("transaction_id",), cleanse.ARRIVAL_ORDER)
+    return cleanse.filter_currency_present(cleanse.filter_positive_amount(first))
+
+
+def scheduled_runs(parsed_messages: DataFrame) -> DataFrame:
+    """What each hourly run would have found: clean rows, violations of each gate rule, and whether it published.
+
+    A run sees the messages with an earlier broker time; hours without new
+    messages have no run. Since clean rows are only ever added, all runs come
+    from one count per hour and running totals over the hours, instead of one
+    rebuild a run. ``report_time`` is the latest run so far that published.
+    """
+    rules = quality.default_rules()
+    names = ["clean_rows", *(rule.name for rule in rules)]
+    arrived = parsed_messages.groupBy(_next_run("broker_time").alias("run_time")).agg(F.count(F.lit(1)).alias("new_messages"))
+    found = _first_clean(parsed_messages).groupBy(_next_run("broker_time").alias("run_time")).agg(
+        F.count(F.lit(1)).alias("clean_rows"), *[F.count_if(F.coalesce(rule.violates, F.lit(False))).alias(rule.name) for rule in rules]
+    )
+    # One row per hour, so a single window over all of them stays small.
+    so_far = Window.orderBy("run_time").rowsBetween(Window.unboundedPreceding, 0)
+    runs = arrived.join(found, "run_time", "left").select(
+        "run_time", "new_messages", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in names]
+    )
+    passed = F.greatest(*[F.col(rule.name) for rule in rules]) == 0
+    runs = runs.withColumn("published", passed)
+    return runs.withColumn("report_time", F.max(F.when(F.col("published"), F.col("run_time"))).over(so_far))
+
+
+def make_up_runs(parsed_messages: DataFrame, report_path: str) -> DataFrame:
+    """Make up all missed runs, and leave the report of the latest one that passed at ``report_path``.
+
+    Only that report is computed, since each would have replaced the one
+    before. If no run passed, ``report_path`` stays as it is.
+    """
+    checkpoint_root(parsed_messages.sparkSession)
+    runs = scheduled_runs(parsed_messages).checkpoint()
+    latest = runs.groupBy().agg(F.max("report_time").alias("at"), F.unix_seconds(F.max("report_time")).alias("seconds")).first()
+    if latest["at"] is not None:
+        seen = _first_clean(parsed_messages.where(F.col("broker_time") < F.timestamp_seconds(F.lit(latest["seconds"]))))
+        publish_version(metrics.user_risk_metrics(seen), report_path, {"run_time": str(latest["seconds"])})
+    return runs
+
+
+def hourly_schedule_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hourly run over the topic, and since when the gate has kept the report from being renewed."""
+    return make_up_runs(inputs.parsed_messages(spark, tables_dir), f"{run_folder(spark, 'schedule')}/user_risk_metrics")
