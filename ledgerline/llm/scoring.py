@@ -179,12 +179,13 @@ class RecurrentModel:
         words[: v.frequent] = mass[: v.frequent]
         classes = np.concatenate([words.reshape(self.heads, -1).sum(axis=1), mass[v.frequent :]])
         f = np.float32
+        # Output weights are not zero, since input vectors would then learn nothing from the first window.
         self.weights = {
             "inputs": rng.normal(0, 0.1, (len(mass), 3 * size)).astype(f),
             "state": rng.normal(0, size**-0.5, (size, 3 * size)).astype(f),
-            "classes": np.zeros((size, len(classes)), f),
+            "classes": rng.normal(0, 0.01, (size, len(classes))).astype(f),
             "class_bias": np.log((classes + 0.5) / (classes + 0.5).sum()).astype(f),
-            "words": np.zeros((self.heads, size, v.class_size), f),
+            "words": rng.normal(0, 0.01, (self.heads, size, v.class_size)).astype(f),
             "word_bias": np.where(words > 0, np.log(np.maximum(words, 1)), -1e4).astype(f).reshape(self.heads, -1),
         }
         self.mean, self.spread = ({k: np.zeros_like(x) for k, x in self.weights.items()} for _ in range(2))
