@@ -221,3 +221,18 @@ def test_consumer_lag_names_every_partition(spark, data_root):
     lag = live.stream_consumer_lag_live(spark, tables)
     got = lag.select("run_id", "batch_id", "topic", "partition", "end_offset", "latest_offset").collect()
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+@pytest.fixture
+def split_tables(spark):
+    """A tables folder in which each table is a folder of several files; its rows are made up."""
+    folder = run_folder(spark, "test_split_tables")
+    rows = [_msg(k % 3, k, 20 * k, f"t{k}", float(k - 1), "USD" if k % 2 else "EUR", f"u{k % 4}") for k in range(12)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(3).write.parquet(f"{folder}/txn_messages.parquet")
+    return folder
+
+
+def test_gate_counters_over_a_table_of_several_files(spark, split_tables):
+    got = {r["rule"]: (r["violations"], r["total_rows"]) for r in live.stream_gate_counters(spark, split_tables).collect()}
+    assert got == {"amount_positive": (2, 12), "currency_allowed": (0, 12), "transaction_id_not_null": (0, 12)}
+    assert silver.stream_dedup_transactions(spark, split_tables).count() == 12
