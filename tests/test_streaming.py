@@ -236,3 +236,8 @@ def test_gate_counters_over_a_table_of_several_files(spark, split_tables):
     got = {r["rule"]: (r["violations"], r["total_rows"]) for r in live.stream_gate_counters(spark, split_tables).collect()}
     assert got == {"amount_positive": (2, 12), "currency_allowed": (0, 12), "transaction_id_not_null": (0, 12)}
     assert silver.stream_dedup_transactions(spark, split_tables).count() == 12
+
+
+def test_currency_volume_over_a_table_of_several_files(spark, split_tables):
+    got = {tuple(r) for r in live.stream_currency_volume(spark, split_tables).collect()}
+    assert got == {("USD", 6, 5, 30.0), ("EUR", 6, 5, 25.0)}
