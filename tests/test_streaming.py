@@ -241,3 +241,8 @@ def test_gate_counters_over_a_table_of_several_files(spark, split_tables):
 def test_currency_volume_over_a_table_of_several_files(spark, split_tables):
     got = {tuple(r) for r in live.stream_currency_volume(spark, split_tables).collect()}
     assert got == {("USD", 6, 5, 30.0), ("EUR", 6, 5, 25.0)}
+
+
+def test_throughput_over_a_table_of_several_files(spark, split_tables):
+    got = live.stream_throughput_windows(spark, split_tables).orderBy("minute_start").collect()
+    assert [(r["messages"], r["distinct_keys"]) for r in got] == [(3, 3)] * 4
