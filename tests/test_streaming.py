@@ -246,3 +246,15 @@ def test_currency_volume_over_a_table_of_several_files(spark, split_tables):
 def test_throughput_over_a_table_of_several_files(spark, split_tables):
     got = live.stream_throughput_windows(spark, split_tables).orderBy("minute_start").collect()
     assert [(r["messages"], r["distinct_keys"]) for r in got] == [(3, 3)] * 4
+
+
+def test_consumer_lag_over_a_table_of_several_files(spark):
+    # Made-up progress reports.
+    folder = run_folder(spark, "test_split_reports")
+    rows = spark.range(6).selectExpr(
+        "id AS batch_id", "'r' AS run_id", "timestamp '2025-06-02 00:00:00' AS reported_at", "id AS input_rows",
+        "cast(NULL AS string) AS start_offset", """concat('{"t":{"0":', id, '}}') AS end_offset""", """'{"t":{"0":9}}' AS latest_offset""",
+    )
+    rows.repartition(3).write.parquet(f"{folder}/landing_progress.parquet")
+    got = {(r["batch_id"], r["offsets_behind"]) for r in live.stream_consumer_lag_live(spark, folder).collect()}
+    assert got == {(k, 9 - k) for k in range(6)}
