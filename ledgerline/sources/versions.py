@@ -6,6 +6,9 @@ the folders that make up the table from now on. It appears in one step, so
 a reader finds the version before or the one after, and a write that fails
 at any point leaves the last version as it was. Old versions can still be
 read by number; removing them is left to the owner of the folder.
+
+A merge writes only the rows it brings. They lie beside the earlier rows of
+their bucket, and a reader takes the newest row of each key.
 """
 
 from __future__ import annotations
@@ -13,12 +16,12 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerline.session import checkpoint_root
 from ledgerline.sources.tables import TableMissing
 
 
@@ -28,12 +31,17 @@ class VersionTaken(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One version: its folders by the part of the table they hold, its columns, and notes of the writer."""
+    """One version: its folders by the part of the table they hold, its columns, and notes of the writer.
+
+    ``older`` lists, oldest first, the earlier folders of parts that rows were
+    merged into; what they hold counts unless a later folder has the key.
+    """
 
     number: int
     folders: dict[str, str]
     schema: str
     notes: dict[str, str] = field(default_factory=dict)
+    older: dict[str, list[str]] = field(default_factory=dict)
 
 
 def _files(spark: SparkSession, path: str):
@@ -91,11 +99,27 @@ def read_version(spark: SparkSession, path: str, number: int | None = None, part
 
 
 def _read(spark: SparkSession, path: str, version: Version, parts: list[str] | None = None) -> DataFrame:
-    schema = StructType.fromJson(json.loads(version.schema))
-    folders = [folder for part, folder in version.folders.items() if parts is None or part in parts]
-    if not folders:
+    schema, root = StructType.fromJson(json.loads(version.schema)), path.rstrip("/")
+    wanted = {part: folder for part, folder in version.folders.items() if parts is None or part in parts}
+    if not wanted:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*(f"{path.rstrip('/')}/{folder}" for folder in folders))
+    single = [folder for part, folder in wanted.items() if part not in version.older]
+    merged = [folder for part in wanted if part in version.older for folder in (*version.older[part], wanted[part])]
+    found = []
+    if single:
+        found.append(spark.read.schema(schema).parquet(*(f"{root}/{folder}" for folder in single)))
+    if merged:
+        numbered = StructType([*schema.fields, StructField("merge_no", LongType())])
+        rows = spark.read.schema(numbered).parquet(*(f"{root}/{folder}" for folder in merged))
+        found.append(_newest(rows, version.notes["key"]).select(*schema.names))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _newest(rows: DataFrame, key: str) -> DataFrame:
+    """Of each key, the row that was merged last."""
+    rest = [name for name in rows.columns if name not in (key, "merge_no")]
+    last = F.max_by(F.struct(*rest), F.coalesce("merge_no", F.lit(0)))
+    return rows.groupBy(key).agg(last.alias("_last")).select(key, "_last.*")
 
 
 def publish_version(df: DataFrame, path: str, notes: dict[str, str] | None = None) -> DataFrame:
@@ -110,32 +134,42 @@ def publish_version(df: DataFrame, path: str, notes: dict[str, str] | None = Non
     return _read(spark, path, version)
 
 
-def merge_by_key(rows: DataFrame, path: str, key: str, buckets: int = 64, notes: dict[str, str] | None = None) -> Version:
+def merge_by_key(
+    rows: DataFrame, path: str, key: str, buckets: int = 64, notes: dict[str, str] | None = None, most_layers: int = 16
+) -> Version:
     """Add ``rows`` to the table at ``path``, each replacing the row of equal ``key``, in one commit.
 
     The table lies in ``buckets`` by a hash of the key, a number that its first
-    write fixes. Only the buckets that ``rows`` fall into are read and written
-    anew; the files of all others stay as they are. NULL keys match each
-    other. ``rows`` must hold each key once.
+    write fixes. Only ``rows`` are written, as a new layer of the buckets they
+    fall into; a bucket with more than ``most_layers`` is then put together
+    into one. No file that is there changes. NULL keys match each other.
+    ``rows`` must hold each key once.
     """
     spark = rows.sparkSession
-    checkpoint_root(spark)
     before = find_version(spark, path)
     if before is None:
         before = Version(0, {}, rows.schema.json(), {"buckets": str(buckets)})
-    count = int(before.notes["buckets"])
-    bucket = F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
-    fresh = rows.withColumn("bucket_no", bucket).checkpoint()
-    touched = [str(row[0]) for row in fresh.select("bucket_no").distinct().collect()]
-    folders = dict(before.folders)
-    if touched:
-        old = _read(spark, path, before, touched)
-        ids = fresh.select(F.col(key).alias("_fresh"))
-        kept = old.join(ids, old[key].eqNullSafe(ids["_fresh"]), "left_anti").withColumn("bucket_no", bucket)
-        folder = f"_data/{uuid.uuid4().hex}"
-        # Each bucket's rows come together in few files, large buckets are split over tasks.
-        merged = fresh.unionByName(kept).hint("rebalance", "bucket_no")
-        merged.write.partitionBy("bucket_no").parquet(f"{path.rstrip('/')}/{folder}")
-        folders.update({part: f"{folder}/bucket_no={part}" for part in touched})
-    kept_notes = {**before.notes, **(notes or {})}
-    return commit_version(spark, path, Version(before.number + 1, folders, before.schema, kept_notes))
+    count, number = int(before.notes["buckets"]), before.number + 1
+    folders, older = dict(before.folders), dict(before.older)
+    for part, folder in _write_buckets(rows, path, key, count, number).items():
+        if part in folders:
+            older[part] = [*older.get(part, []), folders[part]]
+        folders[part] = folder
+    version = Version(number, folders, before.schema, {**before.notes, **(notes or {}), "key": key}, older)
+    if full := [part for part, layers in older.items() if len(layers) >= most_layers]:
+        folders.update(_write_buckets(_read(spark, path, version, full), path, key, count, number))
+        for part in full:
+            del older[part]
+    return commit_version(spark, path, version)
+
+
+def _write_buckets(rows: DataFrame, path: str, key: str, count: int, number: int) -> dict[str, str]:
+    """Write ``rows`` by bucket into a new folder; return the folders of the buckets that got any."""
+    spark, folder = rows.sparkSession, f"_data/{uuid.uuid4().hex}"
+    numbered = rows.withColumn("merge_no", F.lit(number).cast("long"))
+    dealt = numbered.withColumn("bucket_no", F.pmod(F.xxhash64(key), F.lit(count)).cast("int"))
+    # Each bucket's rows come together in few files, large buckets are split over tasks.
+    dealt.hint("rebalance", "bucket_no").write.partitionBy("bucket_no").parquet(f"{path.rstrip('/')}/{folder}")
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{folder}")
+    names = [status.getPath().getName() for status in _files(spark, path)[0].listStatus(written)]
+    return {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith("bucket_no=")}

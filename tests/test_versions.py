@@ -74,6 +74,20 @@ def test_a_merge_leaves_other_buckets_alone(spark, path):
     assert v.read_version(spark, path).count() == len(expected)
 
 
+def test_a_merge_writes_only_its_own_rows(spark, path):
+    table = "id string, amount double"
+    v.merge_by_key(spark.range(400).selectExpr("cast(id AS string) AS id", "0D AS amount"), path, "id", buckets=2)
+    before = files(path)
+    v.merge_by_key(spark.createDataFrame([("7", 1.0), (None, 1.0), ("new", 1.0)], table), path, "id")
+    assert spark.read.parquet(*(files(path) - before)).count() == 3
+    for k in range(2, 6):
+        v.merge_by_key(spark.createDataFrame([("7", float(k)), (None, None)], table), path, "id", most_layers=3)
+        got = {r["id"]: r["amount"] for r in v.read_version(spark, path).collect()}
+        assert len(got) == 402 and (got["7"], got[None], got["new"], got["8"]) == (k, None, 1, 0)
+    assert v.read_version(spark, path, 2).where("id = '7' AND amount = 1").count() == 1
+    assert max(map(len, v.find_version(spark, path).older.values()), default=0) < 3
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_daily_load_can_stop_and_go_on(spark, data_root, path, folder):
     parsed = inputs.parsed_messages(spark, os.path.join(data_root, folder))
