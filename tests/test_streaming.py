@@ -154,6 +154,12 @@ def test_watermarked_windows_close_and_drop_late(spark):
     assert not any(start == "2025-06-02 00:00:00" and spend != 3.0 for start, _, spend in rows)
 
 
+def test_windows_parse_each_payload_once(spark):
+    windows = live.user_windows_stream(silver.parse_message_stream(spark.createDataFrame([], MESSAGE_SCHEMA)))
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in plan and not any("from_json" in line for line in plan.splitlines() if "Filter" in line)
+
+
 def test_resume_requires_existing_checkpoint(spark):
     root = run_folder(spark, "test_resume")
     topic, paths = f"{root}/topic", StreamPaths.under(f"{root}/bronze")
