@@ -29,6 +29,7 @@ from ledgerline.llm.text import Words, slices, stored, utf8
 END = np.uint64(0x0E0F)  # stands for the end of a text among the word hashes
 _OPENING = 2
 _DISCOUNT = 0.5
+_BLOCK = 256
 
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,12 +165,12 @@ def _lanes(rows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return at, starts
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
 class RecurrentModel:
-    """A gated recurrent unit whose output is factored into classes and words."""
+    """A gated recurrent unit whose output is factored into classes and words.
+
+    The last row of the output weights is their bias. Working arrays keep
+    the lanes or tokens side by side in memory, units one after another.
+    """
 
     def __init__(self, vocabulary: Vocabulary, mass: np.ndarray, size: int = 16, seed: int = 3):
         """``mass`` holds the count of each place: frequent words, then the other classes."""
@@ -178,16 +179,16 @@ class RecurrentModel:
         words = np.zeros(self.heads * v.class_size)
         words[: v.frequent] = mass[: v.frequent]
         classes = np.concatenate([words.reshape(self.heads, -1).sum(axis=1), mass[v.frequent :]])
-        f = np.float32
+        class_bias = np.log((classes + 0.5) / (classes + 0.5).sum())
+        word_bias = np.where(words > 0, np.log(np.maximum(words, 1)), -1e4).reshape(self.heads, 1, -1)
         # Output weights are not zero, since input vectors would then learn nothing from the first window.
-        self.weights = {
-            "inputs": rng.normal(0, 0.1, (len(mass), 3 * size)).astype(f),
-            "state": rng.normal(0, size**-0.5, (size, 3 * size)).astype(f),
-            "classes": rng.normal(0, 0.01, (size, len(classes))).astype(f),
-            "class_bias": np.log((classes + 0.5) / (classes + 0.5).sum()).astype(f),
-            "words": rng.normal(0, 0.01, (self.heads, size, v.class_size)).astype(f),
-            "word_bias": np.where(words > 0, np.log(np.maximum(words, 1)), -1e4).astype(f).reshape(self.heads, -1),
+        weights = {
+            "inputs": rng.normal(0, 0.1, (len(mass), 3 * size)),
+            "state": rng.normal(0, size**-0.5, (size, 3 * size)),
+            "classes": np.vstack([rng.normal(0, 0.01, (size, len(classes))), class_bias]),
+            "words": np.concatenate([rng.normal(0, 0.01, (self.heads, size, v.class_size)), word_bias], axis=1),
         }
+        self.weights = {k: x.astype(np.float32) for k, x in weights.items()}
         self.mean, self.spread = ({k: np.zeros_like(x) for k, x in self.weights.items()} for _ in range(2))
         self.turns = 0.0
 
@@ -206,69 +207,81 @@ class RecurrentModel:
 
     def _advance(self, h: np.ndarray, a: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after ``h`` and words with the input vectors ``a``, and what its slopes need."""
-        n, u = self.size, h @ self.weights["state"]
-        gates = _sigmoid(a[:, : 2 * n] + u[:, : 2 * n])
-        keep, reset = gates[:, :n], gates[:, n:]
-        new = np.tanh(a[:, 2 * n :] + reset * u[:, 2 * n :])
-        return new + keep * (h - new), keep, reset, new, u[:, 2 * n :]
+        n, u = self.size, (self.weights["state"].T @ h.T).T
+        gates = a[:, : 2 * n] + u[:, : 2 * n]
+        np.exp(np.negative(gates, out=gates), out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
+        keep, reset, inner = gates[:, :n], gates[:, n:], u[:, 2 * n :]
+        new = reset * inner
+        new += a[:, 2 * n :]
+        np.tanh(new, out=new)
+        after = h - new
+        after *= keep
+        after += new
+        return after, keep, reset, new, inner
 
     def _outputs(self, h: np.ndarray, place: np.ndarray, slopes: dict[str, np.ndarray] | None = None):
         """Natural log chance of each place after state ``h``; with ``slopes``, also the loss's slope in ``h``."""
-        w = self.weights
+        classes, words = self.weights["classes"], self.weights["words"]
+        # Blocks of tokens, the last one filled up with zeros: small matrix products need no packing.
+        n, blocks = len(place), np.zeros((-(-len(place) // _BLOCK), _BLOCK, self.size + 1), h.dtype)
+        states = blocks.reshape(-1, self.size + 1)[:n]
+        states[:, :-1], states[:, -1] = h, 1
         target = np.where(place < self.frequent, place // self.class_size, place - self.frequent + self.heads)
-        logits = h @ w["classes"] + w["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        own = np.arange(len(place))
-        picked = logits[own, target]
-        np.exp(logits, out=logits)
-        total = logits.sum(axis=1)
-        out = picked - np.log(total)
+        logits = blocks @ classes
+        out, total = _log_softmax(logits.reshape(-1, classes.shape[1])[:n], target, _moderate(classes))
         back = None
         if slopes is not None:
-            logits /= total[:, None]
-            logits[own, target] -= 1
-            slopes["classes"] += h.T @ logits
-            slopes["class_bias"] += logits.sum(axis=0)
-            back = logits @ w["classes"].T
-        order = np.argsort(target, kind="stable")
-        bounds = np.searchsorted(target[order], np.arange(self.heads + 1))
-        for k in range(self.heads):
-            rows = order[bounds[k] : bounds[k + 1]]
-            if not len(rows):
-                continue
-            logits = h[rows] @ w["words"][k] + w["word_bias"][k]
-            logits -= logits.max(axis=1, keepdims=True)
-            at = place[rows] - k * self.class_size
-            own = np.arange(len(rows))
-            picked = logits[own, at]
-            chance = np.exp(logits)
-            total = chance.sum(axis=1)
-            out[rows] += picked - np.log(total)
-            if slopes is not None:
-                chance /= total[:, None]
-                chance[own, at] -= 1
-                slopes["words"][k] += h[rows].T @ chance
-                slopes["word_bias"][k] += chance.sum(axis=0)
-                back[rows] += chance @ w["words"][k].T
+            plain = states.copy()
+            states /= total[:, None]
+            slopes["classes"] = (blocks.transpose(0, 2, 1) @ logits).sum(axis=0)
+            back = (logits @ classes[:-1].T).reshape(-1, self.size)[:n] / total[:, None]
+            states = plain
+        order = np.argsort(target.astype(np.min_scalar_type(classes.shape[1])), kind="stable")
+        bounds = np.searchsorted(target[order], np.arange(self.heads + 1)).tolist()
+        order = order[: bounds[-1]]
+        spans = [(k, slice(*ends)) for k, ends in enumerate(zip(bounds, bounds[1:])) if ends[0] < ends[1]]
+        states, logits = states[order], np.empty((len(order), self.class_size), logits.dtype)
+        for k, span in spans:
+            np.matmul(states[span], words[k], out=logits[span])
+        inner, total = _log_softmax(logits, place[order] - target[order] * self.class_size, _moderate(words))
+        out[order] += inner
+        if slopes is not None:
+            states /= total[:, None]
+            slopes["words"], inner = np.zeros_like(words), np.empty((len(order), self.size), logits.dtype)
+            for k, span in spans:
+                np.matmul(states[span].T, logits[span], out=slopes["words"][k])
+                np.matmul(logits[span], words[k, :-1].T, out=inner[span])
+            back[order] += inner / total[:, None]
         return out, back
 
-    def log_chances(self, place: np.ndarray, rows: np.ndarray, window: int = 32, lanes: int = 384) -> np.ndarray:
-        """Natural log chance of each token's place, given all before it in its text."""
+    def log_chances(self, place: np.ndarray, rows: np.ndarray, at_once: int = 4096, lanes: int = 384) -> np.ndarray:
+        """Natural log chance of each token's place, given all before it in its text.
+
+        Windows get longer as texts end, so that each holds about ``at_once`` tokens.
+        """
         at, starts = _lanes(rows, lanes)
         out = np.zeros(len(place))
-        h = np.zeros((at.shape[1], self.size), np.float32)
-        for first in range(0, len(at), window):
+        h, first = np.zeros((self.size, at.shape[1]), np.float32), 0
+        while first < len(at):
             going = np.count_nonzero(at[first] >= 0)
-            part, h = at[first : first + window, :going], h[:going]
-            before = np.zeros((*part.shape, self.size), np.float32)
+            window = slice(first, first + max(at_once // going, 1))
+            part, goes_on = at[window, :going], (~starts[window, :going]).astype(np.float32)
+            x, real, h = place[part], np.flatnonzero(part >= 0), h[:, :going]
+            inputs = self._inputs(x)
+            before = np.empty((self.size, *part.shape), np.float32)
             for t in range(len(part)):
-                h[starts[first + t, :going]] = 0
-                before[t] = h
-                h = self._advance(h, self.weights["inputs"][place[part[t]]])[0]
-            real = part >= 0
-            out[part[real]] = self._outputs(before[real], place[part[real]])[0]
+                np.multiply(h, goes_on[t], out=before[:, t])
+                h = self._advance(before[:, t].T, inputs[t].T)[0].T
+            out[part.ravel()[real]] = self._outputs(before.reshape(self.size, -1)[:, real].T, x.ravel()[real])[0]
+            first = window.stop
         return out
 
+    def _inputs(self, x: np.ndarray) -> np.ndarray:
+        """Input vectors of the places ``x``, by step, unit and lane."""
+        return np.ascontiguousarray(self.weights["inputs"][x].transpose(0, 2, 1))
+
     def slopes(
         self, x: np.ndarray, fresh: np.ndarray, real: np.ndarray, h: np.ndarray
     ) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
@@ -278,33 +291,37 @@ class RecurrentModel:
         starts there, ``real`` whether there is a token, ``h`` the lanes'
         states before. Input vectors get slopes only for the places that occur.
         """
-        n, w, inputs, kept = self.size, self.weights, self.weights["inputs"][x], []
-        before = np.empty((*x.shape, n), np.float32)
+        n, w, inputs, kept = self.size, self.weights, self._inputs(x), []
+        before, old = np.empty((n, *x.shape), np.float32), (~fresh).astype(np.float32)
         for t in range(len(x)):
-            before[t] = h
-            before[t, fresh[t]] = 0
-            h, *inner = self._advance(before[t], inputs[t])
-            kept.append(inner)
-        out = {k: np.zeros_like(v) for k, v in w.items() if k not in ("inputs", "state")}
-        back = np.zeros_like(before)
-        back[real] = self._outputs(before[real], x[real], out)[1]
-        ends = fresh | ~real
-        into, gates = np.empty_like(inputs), np.empty_like(inputs)
-        later, turned = np.zeros_like(h), np.ascontiguousarray(w["state"].T)
+            np.multiply(h.T, old[t], out=before[:, t])
+            h, *inner = self._advance(before[:, t].T, inputs[t].T)
+            kept.append([part.T for part in inner])
+        out: dict[str, np.ndarray] = {}
+        back, filled = np.zeros((x.size, n), np.float32), np.flatnonzero(real)
+        back[filled] = self._outputs(before.reshape(n, -1)[:, filled].T, x.ravel()[filled], out)[1]
+        back = np.ascontiguousarray(back.T).reshape(before.shape)
+        keep, reset, new, inner = (np.stack(parts, axis=1) for parts in zip(*kept))
+        by_new = (1 - keep) * (1 - new * new)
+        by_keep = (before - new) * keep * (1 - keep)
+        by_reset = inner * reset * (1 - reset)
+        goes_on = old * real
+        into, d_new = np.empty((3 * n, *x.shape), np.float32), np.empty_like(before)
+        later = np.zeros((n, x.shape[1]), np.float32)
         for t in reversed(range(len(x))):
-            keep, reset, new, inner = kept[t]
-            d_new = later * (1 - keep) * (1 - new * new)
-            into[t, :, :n] = later * (before[t] - new) * keep * (1 - keep)
-            into[t, :, n : 2 * n] = d_new * inner * reset * (1 - reset)
-            into[t, :, 2 * n :] = d_new
-            gates[t, :, : 2 * n] = into[t, :, : 2 * n]
-            gates[t, :, 2 * n :] = d_new * reset
-            later = later * keep + gates[t] @ turned + back[t]
-            later[ends[t]] = 0
-        out["state"] = before.reshape(-1, n).T @ gates.reshape(-1, 3 * n)
-        order = np.argsort(x, axis=None, kind="stable")
+            np.multiply(later, by_new[:, t], out=d_new[:, t])
+            np.multiply(later, by_keep[:, t], out=into[:n, t])
+            np.multiply(d_new[:, t], by_reset[:, t], out=into[n : 2 * n, t])
+            np.multiply(d_new[:, t], reset[:, t], out=into[2 * n :, t])
+            later *= keep[:, t]
+            later += w["state"] @ into[:, t]
+            later += back[:, t]
+            later *= goes_on[t]
+        out["state"] = before.reshape(n, -1) @ into.reshape(3 * n, -1).T
+        into[2 * n :] = d_new  # the reset gate weakens what comes from the state, not from the input
+        order = np.argsort(x.ravel().astype(np.min_scalar_type(len(w["inputs"]))), kind="stable")
         seen, first = np.unique(x.ravel()[order], return_index=True)
-        out["inputs"] = np.add.reduceat(into.reshape(-1, 3 * n)[order], first)
+        out["inputs"] = np.add.reduceat(into.reshape(3 * n, -1).T[order], first)
         return out, seen, h
 
     def train(self, place: np.ndarray, rows: np.ndarray, rate: float = 0.02, window: int = 16, lanes: int = 160, piece: int = 1024) -> None:
@@ -324,15 +341,44 @@ class RecurrentModel:
             real = part >= 0
             slopes, seen, h = self.slopes(place[part], fresh, real, h[:going])
             self.turns += 1
-            step = rate / (1 - 0.9**self.turns)
+            step, tokens = rate / (1 - 0.9**self.turns), int(real.sum())
             for k, slope in slopes.items():
                 rows_of = seen if k == "inputs" else slice(None)
-                slope /= real.sum()
+                slope /= tokens
                 mean, spread = self.mean[k][rows_of], self.spread[k][rows_of]
-                mean = mean + np.float32(0.1) * (slope - mean)
-                spread = spread + np.float32(0.01) * (slope * slope - spread)
+                mean += 0.1 * (slope - mean)
+                slope *= slope
+                slope -= spread
+                slope *= 0.01
+                spread += slope
                 self.mean[k][rows_of], self.spread[k][rows_of] = mean, spread
-                self.weights[k][rows_of] -= step * mean / (np.sqrt(spread / (1 - 0.99**self.turns)) + 1e-8)
+                size = np.sqrt(spread / (1 - 0.99**self.turns))
+                size += 1e-8
+                self.weights[k][rows_of] -= step * mean / size
+
+
+def _moderate(weights: np.ndarray) -> bool:
+    """Whether the chances of some word in each class, and their sum, stay within the range of floats.
+
+    States lie between -1 and 1, so weights bound how far a logit can be from its bias, the last row.
+    """
+    bias, reach = weights[..., -1, :], np.abs(weights[..., :-1, :]).sum(axis=-2)
+    return bool((bias + reach).max() < 75 and (bias - reach).max(axis=-1).min() > -75)
+
+
+def _log_softmax(logits: np.ndarray, target: np.ndarray, moderate: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log chance of each row's target column, and the rows' totals.
+
+    ``logits`` become the loss's slopes in them, times the total of their row.
+    """
+    own = np.arange(len(target))
+    if not moderate:
+        logits -= logits.max(axis=1, keepdims=True)
+    picked = logits[own, target]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], logits.dtype)
+    logits[own, target] -= total
+    return picked - np.log(total), total
 
 
 def fit_recurrent(training: DataFrame, vocabulary: Vocabulary, rounds: int = 4, task_tokens: int = 1_000_000) -> RecurrentModel:
@@ -346,12 +392,13 @@ def fit_recurrent(training: DataFrame, vocabulary: Vocabulary, rounds: int = 4,
         for batch in batches:
             for part in slices(batch):
                 token, opening, rows = text_tokens(part.column("text"))
-                places = pa.array(vocabulary.look_up(token, opening)[0].astype(np.int32))
-                lists = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), places)
-                yield pa.RecordBatch.from_arrays([part.column("hash"), lists], ["hash", "places"])
+                places = vocabulary.look_up(token, opening)[0].astype(np.int32)
+                ends = pa.py_buffer((rows * places.itemsize).astype(np.int32))
+                packed = pa.Array.from_buffers(pa.binary(), len(rows) - 1, [None, ends, pa.py_buffer(places)])
+                yield pa.RecordBatch.from_arrays([part.column("hash"), packed], ["hash", "places"])
 
     texts = training.select(F.xxhash64("doc_id", "text").alias("hash"), F.coalesce("text", F.lit("")).alias("text"))
-    placed = stored(texts.mapInArrow(place, "hash long, places array<int>"), "scoring")
+    placed = stored(texts.mapInArrow(place, "hash long, places binary"), "scoring")
     mass = np.zeros(vocabulary.frequent + len(vocabulary.mass))
     head = vocabulary.places < vocabulary.frequent
     mass[vocabulary.places[head]] = vocabulary.counts[head]
@@ -387,14 +434,13 @@ def _learner(shared: Broadcast, rate: float, at_once: int = 500_000):
         model, tokens, held, size = copy.deepcopy(shared.value), 0, [], 0
 
         def train() -> None:
-            sizes = np.concatenate([np.diff(x.offsets.to_numpy()) for x in held])
-            places = np.concatenate([x.flatten().to_numpy() for x in held]).astype(np.int64)
-            model.train(places, np.concatenate([[0], np.cumsum(sizes)]), rate)
+            sizes = [len(places) for places in held]
+            model.train(np.concatenate(held).astype(np.int64), np.concatenate([[0], np.cumsum(sizes)]), rate)
 
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                held.append(batch.column("places").slice(first, 256))
-                size += len(held[-1].flatten())
+            for places in batch.column("places"):
+                held.append(np.frombuffer(places.as_buffer(), np.int32))
+                size += len(held[-1])
                 if size >= at_once:
                     train()
                     tokens, held, size = tokens + size, [], 0
